@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcover import rules
+from stockcover.functions.schema import ddl_names
 from stockcover.plans.balances import with_balances
 from stockcover.plans.ledger import DEFAULT_CHUNK_WIDTH
 from stockcover.plans.scope import in_scope_type, with_counted
@@ -24,7 +25,7 @@ COVERAGE_DDL = (
     "pull_in_date date, push_out_date date, cancel_date date, safety_stock date, purchase_req date, "
     "incoming_po date, forecast_demand date, scheduled_production date"
 )
-COVERAGE_COLUMNS = [c.strip().split(" ")[0] for c in COVERAGE_DDL.split(",")]
+COVERAGE_COLUMNS = ddl_names(COVERAGE_DDL)
 DATE_COLUMNS = [c.strip().split(" ")[0] for c in COVERAGE_DDL.split(",") if c.strip().endswith(" date")]
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockcover.functions.schema import ddl_names
 from stockcover.operators.scan import bucket_of, running_totals
 
 # Rows per chunk of the report order when numbering or summing per material.
@@ -20,7 +21,7 @@ LEDGER_DDL = (
     "reschedule_date date, qty decimal(20,6), reported_qty decimal(20,6), base_unit string, "
     "location string, element string, element_text string, material_type string"
 )
-LEDGER_COLUMNS = [c.strip().split(" ")[0] for c in LEDGER_DDL.split(",")]
+LEDGER_COLUMNS = ddl_names(LEDGER_DDL)
 
 
 def sequence(ledger: DataFrame, order: str = "row_ord", chunk: Column | None = None,
