@@ -62,7 +62,7 @@ def running_totals(
         offset_cols.append(F.coalesce(F.sum("_t__rows").over(earlier), F.lit(0)).alias(_prefix("_rows")))
     offsets = totals.select(*group, CHUNK, *offset_cols)
 
-    joined = base.join(offsets, on=[*group, CHUNK], how="inner")
+    joined = _join_on_keys(base, offsets, [*group, CHUNK])
     inside = Window.partitionBy(*group, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = []
     for name in sums:
@@ -75,6 +75,48 @@ def running_totals(
     return joined.select(*keep, *out)
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL equals NULL (group keys such as a category may be NULL)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def previous_values(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    columns: Sequence[str],
+) -> DataFrame:
+    """Add ``prev_<c>`` for each column: its value on the group's previous row in ``order``.
+
+    The first row of a group gets NULL and ``has_prev`` false.  Works in two
+    levels like :func:`running_totals`: inside a chunk a window ``lag``; for
+    a chunk's first row, the last row of the group's previous chunk.
+    """
+    group = list(group)
+    base = df.withColumn(CHUNK, chunk)
+    order_key = F.struct(*[F.col(o) for o in order])
+    last = base.groupBy(*group, CHUNK).agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), order_key).alias("_last"))
+    earlier = Window.partitionBy(*group).orderBy(CHUNK)
+    prev_chunk = last.select(*group, CHUNK, F.lag("_last").over(earlier).alias("_prev_chunk_last"))
+    joined = _join_on_keys(base, prev_chunk, [*group, CHUNK])
+    inside = Window.partitionBy(*group, CHUNK).orderBy(*order)
+    first_in_chunk = F.row_number().over(inside) == 1
+    out = [
+        F.when(first_in_chunk, F.col(f"_prev_chunk_last.{c}")).otherwise(F.lag(c).over(inside)).alias(f"prev_{c}")
+        for c in columns
+    ]
+    has_prev = (~first_in_chunk | F.col("_prev_chunk_last").isNotNull()).alias("has_prev")
+    return joined.select(*df.columns, *out, has_prev)
+
+
 def bucket_of(key: Column, width: int) -> Column:
     """An order-preserving chunk id for a numeric order key."""
     return F.floor(key / F.lit(width)).cast("long")

@@ -78,3 +78,9 @@ ELEMENT_RULES_SCHEMA = T.StructType(
 def element_rules(spark: SparkSession) -> DataFrame:
     """The element rules as a small DataFrame (18 rows)."""
     return spark.createDataFrame(ELEMENT_RULES, ELEMENT_RULES_SCHEMA)
+
+# Run date ("now") of the planning run the published reports are parameterised for.
+DEFAULT_AS_OF = "2026-03-02"
+
+# Look-ahead of the planners' shortage watchlist, in days.
+WATCH_WINDOW_DAYS = 28
