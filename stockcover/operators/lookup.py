@@ -1,0 +1,19 @@
+"""Joining small lookup tables without assuming their size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are broadcast to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``lookup`` with a broadcast hint if it holds at most ``max_rows`` rows, else unchanged.
+
+    The size is checked on the data (a count over the lookup only); a larger
+    table is left to the optimizer, which then shuffles both sides.
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
