@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockcover import rules
 from stockcover.functions.schema import conform
 from stockcover.plans.coverage import coverage
-from stockcover.plans.timeline import CHAINED_LAYOUT, bands
+from stockcover.plans.timeline import CHAINED_LAYOUT, bands, compact_lanes, material_spans
 from stockcover.sources.tables import load
 
 BANDS_DDL = ("material string, lane int, y_low double, y_high double, layer int, band string, from_date date, "
@@ -36,3 +36,9 @@ def coverage_lane_range(spark: SparkSession, tables_dir: str, first_lane: int =
     """The bands of one range of lanes, for paging a very large chart."""
     out = bands(_coverage(spark, tables_dir), as_of).where(F.col("lane").between(first_lane, last_lane))
     return conform(out, "material string, lane int, layer int, band string, clip_from date, clip_to date")
+
+
+def compact_timeline_lanes(spark: SparkSession, tables_dir: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Coverage spans packed first-fit onto as few chart rows as the pass allows."""
+    spans = material_spans(bands(_coverage(spark, tables_dir), as_of))
+    return conform(compact_lanes(spans), "material string, span_from date, span_to date, chart_row int")

@@ -8,7 +8,7 @@ the bucket sizes (one row per bucket) shifts every bucket to its global offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockcover.operators.scan import running_totals
@@ -39,11 +39,18 @@ def key_boundaries(df: DataFrame, key: str, buckets: int, seed: int = 17) -> lis
     return cuts
 
 
+def _literal(value) -> Column:
+    """A literal for a sampled key; struct keys (rows) become struct literals with the same field names."""
+    if isinstance(value, Row):
+        return F.struct(*[F.lit(v).alias(name) for name, v in value.asDict().items()])
+    return F.lit(value)
+
+
 def bucket_by_boundaries(key: Column, cuts: list) -> Column:
     """Index of the bucket a key falls in: the number of boundaries below it (NULL keys in bucket 0)."""
     if not cuts:
         return F.lit(0)
-    terms = [F.when(key > F.lit(c), 1).otherwise(0) for c in cuts]
+    terms = [F.when(key > _literal(c), 1).otherwise(0) for c in cuts]
     total = terms[0]
     for t in terms[1:]:
         total = total + t

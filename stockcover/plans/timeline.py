@@ -71,3 +71,60 @@ def bands(coverage: DataFrame, as_of: str, layout=None, before_days: int = WINDO
         clip_to(F.col("from_date"), F.col("to_date"), end).alias("clip_to"),
     )
     return out.where(F.col("clip_from") <= F.col("clip_to"))
+
+
+def material_spans(band_rows: DataFrame) -> DataFrame:
+    """Per material, the days its clipped bands cover: smallest ``clip_from`` to largest ``clip_to``."""
+    return band_rows.groupBy("material").agg(F.min("clip_from").alias("span_from"), F.max("clip_to").alias("span_to"))
+
+
+def compact_lanes(spans: DataFrame) -> DataFrame:
+    """First-fit packing of spans onto chart rows, in order of span start, then material.
+
+    Each span takes the lowest row whose last span ended strictly before it
+    starts, or a new row.  The spans are placed in rounds.  A round takes every
+    unplaced span starting no later than ``m``, the earliest end among the rows
+    still busy at the round's first start and the unplaced spans; no row can
+    become free inside such a round, so its spans simply take the free rows in
+    ascending order, then new rows, by their rank.  When all spans share a day
+    (as coverage bands, which all touch the run date, do) one round places
+    everything.  Every round is a distributed ranking and join, and its
+    results are checkpointed so that later rounds do not re-run it.
+    """
+    from stockcover.session import checkpoint_dir
+
+    spark = spans.sparkSession
+    remaining = spans.select("material", "span_from", "span_to")
+    busy = spark.createDataFrame([], "chart_row int, row_end date")
+    placed = []
+    used = 0
+    while True:
+        first = remaining.agg(F.min("span_from"), F.min("span_to"), F.count(F.lit(1))).first()
+        if first[2] == 0:
+            break
+        d, min_to = first[0], first[1]
+        still_busy = busy.where(F.col("row_end") >= F.lit(d)).agg(F.min("row_end")).first()[0]
+        m = min_to if still_busy is None else min(min_to, still_busy)
+        batch = positions(remaining.where(F.col("span_from") <= F.lit(m)).withColumn(
+            "_key", F.struct("span_from", "material")), "_key", name="_rank")
+        free = positions(busy.where(F.col("row_end") < F.lit(d)).select("chart_row"), "chart_row", name="_rank")
+        n_free = free.count()
+        assigned = batch.join(free, "_rank", "left").select(
+            "material", "span_from", "span_to",
+            F.coalesce(F.col("chart_row"), F.lit(used) + F.col("_rank") - F.lit(n_free) - 1).cast("int").alias("chart_row"))
+        checkpoint_dir(spark)
+        assigned = assigned.checkpoint(eager=True)
+        k = assigned.count()
+        used += max(0, k - n_free)
+        placed.append(assigned)
+        busy = busy.join(assigned.select("chart_row"), "chart_row", "left_anti").unionByName(
+            assigned.select("chart_row", F.col("span_to").alias("row_end")))
+        remaining = remaining.join(assigned.select("material"), "material", "left_anti")
+        busy = busy.checkpoint(eager=True)
+        remaining = remaining.checkpoint(eager=True)
+    if not placed:
+        return spark.createDataFrame([], "material string, span_from date, span_to date, chart_row int")
+    out = placed[0]
+    for p in placed[1:]:
+        out = out.unionByName(p)
+    return out

@@ -12,15 +12,19 @@ STORE_CONF = "stockcover.store.dir"
 _local_dirs: dict[int, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stockcover") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stockcover",
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the library is tuned for.
 
     AQE is on so that shuffle partitions coalesce for small inputs and skewed
     partitions split for large ones; the session time zone is pinned to UTC so
     that dates round-trip unchanged.
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

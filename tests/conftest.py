@@ -16,7 +16,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = build_session(master="local[4]", shuffle_partitions=8, app="stockcover-tests")
+    s = build_session(master="local[4]", shuffle_partitions=8, app="stockcover-tests", driver_memory="6g")
     s.conf.set("stockcover.store.dir", str(tmp_path_factory.mktemp("store")))
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
