@@ -45,7 +45,7 @@ def _ledger_from_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_ledger(_lines(spark, tables_dir))
 
 
-def report_to_ledger(spark: SparkSession, tables_dir: str, table: str = "ledger") -> DataFrame:
+def report_to_ledger(spark: SparkSession, tables_dir: str, table: str = "report_ledger") -> DataFrame:
     """Parse the report into the ledger and store it, replacing any earlier copy."""
     ledger = conform(_ledger_from_report(spark, tables_dir), LEDGER_DDL)
     return replace_table(spark, ledger, table)

@@ -51,9 +51,7 @@ def running_totals(
     sums = sums or {}
     maxes = maxes or {}
     group = list(group)
-    base = df.withColumn(CHUNK, chunk)
-    for name, expr in {**sums, **maxes}.items():
-        base = base.withColumn(f"_v_{name}", expr)
+    base = df.select("*", chunk.alias(CHUNK), *[expr.alias(f"_v_{name}") for name, expr in {**sums, **maxes}.items()])
 
     aggs = [F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums]
     aggs += [F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes]
