@@ -34,7 +34,7 @@ def _prefix(name: str) -> str:
 def running_totals(
     df: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     chunk: Column,
     sums: dict[str, Column] | None = None,
     position: str | None = None,

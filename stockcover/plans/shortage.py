@@ -46,27 +46,31 @@ def replenishments(long: DataFrame, threshold: str = rules.RUN_OUT_THRESHOLD,
 
 def shortage_spells(long: DataFrame, threshold: str = rules.RUN_OUT_THRESHOLD,
                     chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Maximal runs of consecutive short kept rows per material and scenario, with their recovery."""
+    """Maximal runs of consecutive short kept rows per material and scenario, with their recovery.
+
+    Every short row of one spell has the same next non-short row - the
+    spell's recovery - and two spells never share one, since a non-short row
+    separates them.  So one running pass in descending ``seq`` order, carrying
+    the nearest non-short row at or after each row, keys every short row by
+    its spell; a grouped aggregate then gives the spells with their
+    recoveries.  A final spell that never recovers has a NULL key.
+    """
     short = F.coalesce(is_short("balance", threshold), F.lit(False))
     flagged = long.withColumn("short", short)
-    prev = previous_values(flagged, ["material", "scenario"], ["seq"], bucket_of(F.col("seq"), chunk_width), ["short"])
-    prev_short = F.coalesce(F.col("prev_short"), F.lit(False))
-    starts = prev.withColumn("_start", F.when(F.col("short") & ~prev_short, 1).otherwise(0)) \
-        .withColumn("_recovery", ~F.col("short") & prev_short)
-    numbered = running_totals(starts, ["material", "scenario"], ["seq"], bucket_of(F.col("seq"), chunk_width),
-                              sums={"spell": F.col("_start")})
-    spells = numbered.where("short").groupBy("material", "scenario", "spell").agg(
+    # max over (-seq) picks the smallest seq among the rows at or after this one
+    next_ok = F.when(~F.col("short"), F.struct((-F.col("seq")).alias("neg_seq"), F.col("mrp_date").alias("date")))
+    marked = running_totals(flagged, ["material", "scenario"], [F.col("seq").desc()],
+                            -bucket_of(F.col("seq"), chunk_width), maxes={"_next_ok": next_ok})
+    spells = marked.where("short").groupBy("material", "scenario", "_next_ok").agg(
         F.min(F.struct("seq", "mrp_date")).alias("first"),
         F.max("seq").alias("end_seq"),
         F.count(F.lit(1)).alias("rows"),
         F.min("balance").alias("min_balance"),
     )
-    recoveries = numbered.where("_recovery").select(
-        "material", "scenario", "spell", F.col("seq").alias("recovery_seq"), F.col("mrp_date").alias("recovery_date"))
-    out = spells.join(recoveries, ["material", "scenario", "spell"], "left")
-    return out.select(
+    return spells.select(
         "material", "scenario", F.col("first.seq").alias("start_seq"), F.col("first.mrp_date").alias("start_date"),
-        "end_seq", "rows", "min_balance", "recovery_seq", "recovery_date")
+        "end_seq", "rows", "min_balance", (-F.col("_next_ok.neg_seq")).alias("recovery_seq"),
+        F.col("_next_ok.date").alias("recovery_date"))
 
 
 def lowest_points(balances: DataFrame) -> DataFrame:

@@ -67,3 +67,31 @@ def test_report_ledger_does_not_depend_on_chunk_width_or_partitions(spark):
     lines = load(spark, data_dir("sf0.001"), "mrp_lines")
     base = rows_of(build_ledger(lines))
     assert rows_of(build_ledger(lines.repartition(7), chunk_width=13)) == base
+
+
+def test_shortage_spells_equal_brute_force(spark):
+    # Made-up balances: spells at the start, in the middle and running to the end, NULL balances, gaps in seq.
+    bal = [None, Decimal(-1), Decimal(-2), Decimal(5), Decimal(0), Decimal(3), Decimal(-1), Decimal(-3), Decimal(2),
+           Decimal(-4), Decimal(-4)]
+    rows = [("m", 0, 2 * i + 1, None, b) for i, b in enumerate(bal)]
+    rows += [("n", 0, 1, None, Decimal(1)), ("n", 0, 2, None, Decimal(-1)), ("p", 1, 4, None, None)]
+    long = spark.createDataFrame(rows, "material string, scenario int, seq int, mrp_date date, balance decimal(30,6)")
+    expected = []
+    for (m, k), group in {(m, k): [r for r in rows if (r[0], r[1]) == (m, k)] for m, k, *_ in rows}.items():
+        group.sort(key=lambda r: r[2])
+        i = 0
+        while i < len(group):
+            if group[i][4] is not None and group[i][4] < Decimal("0.001"):
+                j = i
+                while j + 1 < len(group) and group[j + 1][4] is not None and group[j + 1][4] < Decimal("0.001"):
+                    j += 1
+                spell = group[i:j + 1]
+                rec = group[j + 1] if j + 1 < len(group) else None
+                expected.append((m, k, spell[0][2], None, spell[-1][2], len(spell), min(r[4] for r in spell),
+                                 rec[2] if rec else None, None))
+                i = j + 1
+            else:
+                i += 1
+    for width in (1, 2, 1 << 20):
+        got = shortage_spells(long, chunk_width=width)
+        assert rows_of(got) == rows_of(spark.createDataFrame(expected, got.schema))
