@@ -18,9 +18,8 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _coverage_with_run_outs(ledger: DataFrame) -> DataFrame:
     """Coverage rows plus the scenario-0 run-out without the horizon fill."""
-    per = run_outs(ledger)
-    h = horizon(ledger)
-    fills = [F.coalesce(F.col(f"run_out_{k}"), h).alias(n) for k, n in enumerate(rules.RUN_OUT_COLUMNS)]
+    per = run_outs(ledger).withColumn("_horizon", horizon(ledger))
+    fills = [F.coalesce(F.col(f"run_out_{k}"), F.col("_horizon")).alias(n) for k, n in enumerate(rules.RUN_OUT_COLUMNS)]
     return per.select("material", "material_type", "locations", "elements", "exception_codes", "pull_in_date",
                       "push_out_date", "cancel_date", *fills, "run_out_0")
 
@@ -31,7 +30,8 @@ def coverage_with_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     master = load(spark, tables_dir, "material_master").select(
         "material", "description", "category", "planner", "lead_time_days")
     joined = cov.join(master, "material", "left")
-    out = positions(joined, "material", name="category_lane", group=["category"], zero_based=True)
+    out = positions(joined, "material", name="category_lane", group=["category"], zero_based=True,
+                    materialize=True)
     return conform(out, COVERAGE_DDL + ", description string, category string, planner string, "
                                        "lead_time_days int, category_lane int")
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockcover.operators.scan import running_totals
+from stockcover.session import materialize as stage
 
 SAMPLE_PER_BUCKET = 64
 
@@ -58,13 +59,19 @@ def bucket_by_boundaries(key: Column, cuts: list) -> Column:
 
 
 def positions(df: DataFrame, key: str, name: str = "pos", group: list[str] | None = None,
-              buckets: int = 64, zero_based: bool = False) -> DataFrame:
+              buckets: int = 64, zero_based: bool = False, materialize: bool = False) -> DataFrame:
     """Add ``name``: the row's position in ascending ``key`` order, over all rows or per ``group``.
 
     ``key`` should be unique within a group; ties get distinct positions in an
-    unspecified order.
+    unspecified order.  The input is read four times (count, sample, bucket
+    sizes, rows); with ``materialize`` it is first written once to the shared
+    checkpoint folder, so a costly input (a computed coverage table) is
+    computed once instead of four times.  A plain table scan is cheaper to
+    read again than to copy.
     """
     group = list(group or [])
+    if materialize:
+        df = stage(df)
     cuts = key_boundaries(df, key, buckets)
     work = df
     if not group:

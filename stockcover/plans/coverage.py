@@ -74,9 +74,11 @@ def run_outs(ledger: DataFrame, order: str = "row_ord", chunk_width: int = DEFAU
 def coverage(ledger: DataFrame, order: str = "row_ord", chunk_width: int = DEFAULT_CHUNK_WIDTH,
              threshold: str = rules.RUN_OUT_THRESHOLD) -> DataFrame:
     """The coverage table, columns in the order the timeline export expects."""
-    per_material = run_outs(ledger, order=order, chunk_width=chunk_width, threshold=threshold)
-    h = horizon(ledger)
-    fills = {name: F.coalesce(F.col(f"run_out_{k}"), h).alias(name) for k, name in enumerate(rules.RUN_OUT_COLUMNS)}
+    # The horizon is selected once so that all five fills share one scalar subquery.
+    per_material = run_outs(ledger, order=order, chunk_width=chunk_width, threshold=threshold) \
+        .withColumn("_horizon", horizon(ledger))
+    fills = {name: F.coalesce(F.col(f"run_out_{k}"), F.col("_horizon")).alias(name)
+             for k, name in enumerate(rules.RUN_OUT_COLUMNS)}
     return per_material.select(
         "material", "material_type", "locations", "elements", "exception_codes",
         "pull_in_date", "push_out_date", "cancel_date", *fills.values(),

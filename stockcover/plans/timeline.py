@@ -41,7 +41,7 @@ WINDOW_AFTER_DAYS = 364
 
 def with_lanes(coverage: DataFrame) -> DataFrame:
     """Add ``lane``: the material's 0-based position in ascending material order, over all materials."""
-    return positions(coverage, "material", name="lane", zero_based=True)
+    return positions(coverage, "material", name="lane", zero_based=True, materialize=True)
 
 
 def bands(coverage: DataFrame, as_of: str, layout=None, before_days: int = WINDOW_BEFORE_DAYS,
@@ -89,9 +89,10 @@ def compact_lanes(spans: DataFrame) -> DataFrame:
     ascending order, then new rows, by their rank.  When all spans share a day
     (as coverage bands, which all touch the run date, do) one round places
     everything.  Every round is a distributed ranking and join, and its
-    results are checkpointed so that later rounds do not re-run it.
+    results are written once to the shared checkpoint folder so that later
+    rounds do not re-run it.
     """
-    from stockcover.session import checkpoint_dir
+    from stockcover.session import materialize
 
     spark = spans.sparkSession
     remaining = spans.select("material", "span_from", "span_to")
@@ -112,16 +113,15 @@ def compact_lanes(spans: DataFrame) -> DataFrame:
         assigned = batch.join(free, "_rank", "left").select(
             "material", "span_from", "span_to",
             F.coalesce(F.col("chart_row"), F.lit(used) + F.col("_rank") - F.lit(n_free) - 1).cast("int").alias("chart_row"))
-        checkpoint_dir(spark)
-        assigned = assigned.checkpoint(eager=True)
+        assigned = materialize(assigned)
         k = assigned.count()
         used += max(0, k - n_free)
         placed.append(assigned)
         busy = busy.join(assigned.select("chart_row"), "chart_row", "left_anti").unionByName(
             assigned.select("chart_row", F.col("span_to").alias("row_end")))
         remaining = remaining.join(assigned.select("material"), "material", "left_anti")
-        busy = busy.checkpoint(eager=True)
-        remaining = remaining.checkpoint(eager=True)
+        busy = materialize(busy)
+        remaining = materialize(remaining)
     if not placed:
         return spark.createDataFrame([], "material string, span_from date, span_to date, chart_row int")
     out = placed[0]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "stockcover.store.dir"
 
@@ -78,3 +79,17 @@ def store_dir(spark: SparkSession) -> str:
     if not base:
         base = os.path.dirname(checkpoint_dir(spark).rstrip("/"))
     return base.rstrip("/") + "/stockcover"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written as Parquet under the shared checkpoint folder and read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input only
+    once: an eager reliable checkpoint runs the plan a second time to write its
+    files unless the data is also cached.  The copy lives in the shared folder,
+    so it survives the loss of the executors that wrote it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/stockcover-stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -2,7 +2,7 @@
 
 Each write replaces the whole table, so a rerun never appends to or mixes with
 an earlier run.  When the data being written was itself read from the target,
-it is first checkpointed to the shared checkpoint folder, so the overwrite never
+it is first copied to the shared checkpoint folder, so the overwrite never
 deletes files the job still has to read.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcover.session import checkpoint_dir, store_dir
+from stockcover.session import materialize, store_dir
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -38,8 +38,7 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: l
     """Store ``df`` as table ``name``, replacing any earlier content; return the stored table."""
     path = table_location(spark, name)
     if exists(spark, path) and _reads_from(df, path):
-        checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
+        df = materialize(df)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
