@@ -42,8 +42,10 @@ def read_report_text(spark: SparkSession, path: str) -> DataFrame:
 def report_fields(lines: DataFrame, n_fields: int = FIELD_COUNT, sep: str = "|") -> DataFrame:
     """Each line split at every separator into ``f1 .. fN`` (untrimmed; missing fields NULL)."""
     parts = F.split(F.col("line"), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
-    fields = [F.get(parts, i).alias(name) for i, name in enumerate(field_names(n_fields))]
-    return lines.select("file_name", "line_no", "line", *fields)
+    # The line is split once into its own column; the fields then index that array.
+    split = lines.select("file_name", "line_no", "line", parts.alias("_parts"))
+    fields = [F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(field_names(n_fields))]
+    return split.select("file_name", "line_no", "line", *fields)
 
 
 def is_data_row(header_word: str = HEADER_WORD):
