@@ -19,8 +19,7 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replenishment_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points where a material's projected stock recovers from a shortage, per scenario."""
-    long = shortage.long_balances(kept_balances(_ledger(spark, tables_dir)))
-    return conform(shortage.replenishments(long),
+    return conform(shortage.replenishments(_ledger(spark, tables_dir)),
                    "material string, scenario int, seq int, mrp_date date, balance_before decimal(30,6), "
                    "balance_after decimal(30,6)")
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcover import rules
-from stockcover.operators.scan import bucket_of, previous_values, running_totals
+from stockcover.operators.scan import bucket_of, running_totals
 from stockcover.plans.ledger import DEFAULT_CHUNK_WIDTH
-from stockcover.plans.scope import with_counted
+from stockcover.plans.scope import scenario_quantity, with_counted
 
 
 def long_balances(balances: DataFrame) -> DataFrame:
@@ -28,20 +28,35 @@ def is_short(balance: str = "balance", threshold: str = rules.RUN_OUT_THRESHOLD)
     return F.col(balance) < F.lit(threshold).cast("decimal(10,6)")
 
 
-def with_previous_balance(long: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Add ``prev_balance`` (balance of the nearest earlier kept row) and ``has_prev``."""
-    return previous_values(long, ["material", "scenario"], ["seq"], bucket_of(F.col("seq"), chunk_width), ["balance"])
-
-
-def replenishments(long: DataFrame, threshold: str = rules.RUN_OUT_THRESHOLD,
+def replenishments(ledger: DataFrame, threshold: str = rules.RUN_OUT_THRESHOLD,
                    chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Rows where a short balance (below threshold) recovers to at least the threshold."""
-    prev = with_previous_balance(long, chunk_width)
+    """Kept rows where a scenario's short balance (below threshold) recovers to at least the threshold.
+
+    The balance before a kept row is the balance after it minus what the row
+    adds, so it comes from the same running pass as the balances: no second
+    pass looks up the previous row.  Two running counts keep SQL's NULL rules
+    exact: the row's position among the material's kept rows (the first kept
+    row has no balance before it), and per scenario the number of non-NULL
+    amounts so far (before the first one, the balance before is NULL).
+    """
+    flagged = with_counted(ledger)
+    sums = {f"balance_{k}": scenario_quantity(k) for k in rules.SCENARIOS}
+    sums.update({f"_n_{k}": F.when(scenario_quantity(k).isNotNull(), 1) for k in rules.SCENARIOS})
+    sums["_kept_pos"] = F.when(F.col("counted"), 1)
+    bal = running_totals(flagged, ["material"], ["row_ord"], bucket_of(F.col("row_ord"), chunk_width),
+                         sums=sums, position="seq").where("counted")
     limit = F.lit(threshold).cast("decimal(10,6)")
-    hit = F.col("has_prev") & (F.col("prev_balance") < limit) & (F.col("balance") >= limit)
-    return prev.where(F.coalesce(hit, F.lit(False))).select(
-        "material", "scenario", "seq", "mrp_date",
-        F.col("prev_balance").alias("balance_before"), F.col("balance").alias("balance_after"))
+    cases = []
+    for k in rules.SCENARIOS:
+        b, q = F.col(f"balance_{k}"), scenario_quantity(k)
+        before = F.when(q.isNull(), b).when(F.col(f"_n_{k}") > 1, b - q).cast("decimal(30,6)")
+        hit = (F.col("_kept_pos") > 1) & (before < limit) & (b >= limit)
+        cases.append(F.when(F.coalesce(hit, F.lit(False)),
+                            F.struct(F.lit(k).alias("scenario"), before.alias("balance_before"),
+                                     b.cast("decimal(30,6)").alias("balance_after"))))
+    hits = bal.select("material", "seq", "mrp_date", F.explode(F.filter(F.array(*cases), lambda c: c.isNotNull())).alias("h"))
+    return hits.select("material", F.col("h.scenario").alias("scenario"), "seq", "mrp_date",
+                       F.col("h.balance_before").alias("balance_before"), F.col("h.balance_after").alias("balance_after"))
 
 
 def shortage_spells(long: DataFrame, threshold: str = rules.RUN_OUT_THRESHOLD,

@@ -11,7 +11,7 @@ from stockcover.operators.scan import bucket_of, previous_values, running_totals
 from stockcover.plans.balances import project_balances
 from stockcover.plans.coverage import coverage
 from stockcover.plans.report_ledger import build_ledger
-from stockcover.plans.shortage import long_balances, shortage_spells
+from stockcover.plans.shortage import long_balances, replenishments, shortage_spells
 from stockcover.sources.tables import load
 
 
@@ -63,6 +63,11 @@ def test_shortage_spells_do_not_depend_on_chunk_width(spark):
     assert rows_of(shortage_spells(long, chunk_width=5)) == rows_of(shortage_spells(long))
 
 
+def test_replenishments_do_not_depend_on_chunk_width(spark):
+    ledger = load(spark, data_dir("odd"), "mrp_ledger")
+    assert rows_of(replenishments(ledger, chunk_width=7)) == rows_of(replenishments(ledger))
+
+
 def test_report_ledger_does_not_depend_on_chunk_width_or_partitions(spark):
     lines = load(spark, data_dir("sf0.001"), "mrp_lines")
     base = rows_of(build_ledger(lines))
