@@ -39,28 +39,33 @@ def running_totals(
     sums: dict[str, Column] | None = None,
     position: str | None = None,
     maxes: dict[str, Column] | None = None,
+    maxes_before: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add running sums, running maxima and, optionally, a 1-based position within each group.
 
     ``sums`` maps output names to value expressions; each output is the sum of
     the expression over the group's rows up to and including the current row in
-    ``order``.  ``maxes`` does the same with the maximum.  ``position`` names an
+    ``order``.  ``maxes`` does the same with the maximum, and ``maxes_before``
+    takes the maximum over the rows strictly before the current one (NULL for
+    a group's first row).  ``position`` names an
     int column numbering the rows from 1.  ``chunk`` must not decrease when the
     order key increases within a group.
     """
     sums = sums or {}
     maxes = maxes or {}
+    maxes_before = maxes_before or {}
     group = list(group)
-    base = df.select("*", chunk.alias(CHUNK), *[expr.alias(f"_v_{name}") for name, expr in {**sums, **maxes}.items()])
+    all_maxes = {**maxes, **maxes_before}
+    base = df.select("*", chunk.alias(CHUNK), *[expr.alias(f"_v_{name}") for name, expr in {**sums, **all_maxes}.items()])
 
     aggs = [F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums]
-    aggs += [F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes]
+    aggs += [F.max(f"_v_{n}").alias(f"_t_{n}") for n in all_maxes]
     if position:
         aggs.append(F.count(F.lit(1)).alias("_t__rows"))
     totals = base.groupBy(*group, CHUNK).agg(*aggs)
     earlier = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offset_cols = [F.sum(f"_t_{n}").over(earlier).alias(_prefix(n)) for n in sums]
-    offset_cols += [F.max(f"_t_{n}").over(earlier).alias(_prefix(n)) for n in maxes]
+    offset_cols += [F.max(f"_t_{n}").over(earlier).alias(_prefix(n)) for n in all_maxes]
     if position:
         offset_cols.append(F.coalesce(F.sum("_t__rows").over(earlier), F.lit(0)).alias(_prefix("_rows")))
     offsets = totals.select(*group, CHUNK, *offset_cols)
@@ -74,6 +79,9 @@ def running_totals(
         out.append(F.coalesce(before + within, within, before).alias(name))
     for name in maxes:
         out.append(F.greatest(F.col(_prefix(name)), F.max(f"_v_{name}").over(inside)).alias(name))
+    inside_before = Window.partitionBy(*group, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    for name in maxes_before:
+        out.append(F.greatest(F.col(_prefix(name)), F.max(f"_v_{name}").over(inside_before)).alias(name))
     if position:
         out.append((F.col(_prefix("_rows")) + F.row_number().over(Window.partitionBy(*group, CHUNK).orderBy(*order))).cast("int").alias(position))
     keep = [c for c in df.columns]

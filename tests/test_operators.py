@@ -33,6 +33,15 @@ def test_running_totals_equal_plain_window(spark):
         assert rows_of(got.select("g", "o", "s", "m", "p")) == expected
 
 
+def test_maxes_before_equal_window_over_earlier_rows(spark):
+    df = _small_groups(spark)
+    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows_of(df.select("g", "o", F.max("v").over(w).alias("mb")))
+    for width in (1, 3, 1 << 20):
+        got = running_totals(df, ["g"], ["o"], bucket_of(F.col("o"), width), maxes_before={"mb": F.col("v")})
+        assert rows_of(got.select("g", "o", "mb")) == expected
+
+
 def test_previous_values_equal_lag(spark):
     df = _small_groups(spark)
     w = Window.partitionBy("g").orderBy("o")
