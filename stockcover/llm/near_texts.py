@@ -22,9 +22,10 @@ from stockcover.llm.words import mix, runs, shingles, word_hashes
 # Shingles in more than this share of all texts are indexed last.  There are at most
 # as many of them as an average text has shingles, divided by the share.
 COMMON_SHARE = 1 / 1000
-# A set is compared with one leader for each of its lowest shingles, common ones included.
+# A set is compared with one leader for each of so many of its lowest shingles, and of its rare ones.
 LEADERS = 3
-_MARK_WORDS = 16
+# A bitmap has at least this many bits, and two for each shingle; the number doubles from size to size.
+_MARK_BITS = 1024
 _COUNT_AT_ONCE = 4_000_000
 
 
@@ -77,11 +78,12 @@ def _indexed(rows: DataFrame, width: int, percent: int, common: np.ndarray) -> D
                 for found in _sets(texts[part], width):
                     last = np.isin(found, late.value, assume_unique=True) if len(late.value) else np.zeros(len(found), bool)
                     first = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                    odd = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=64 * _MARK_WORDS) & 1
+                    bits = max(_MARK_BITS, 1 << (2 * len(found)).bit_length())
+                    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                     sizes.append(len(found))
                     names.append(int(mix(np.array([mix(found).sum(dtype=np.uint64) + np.uint64(len(found))]))[0].view(np.int64)))
-                    leads.append(found[:LEADERS].view(np.int64))
                     entries.append(np.concatenate([found[~last], found[last]])[:first].view(np.int64))
+                    leads.append(np.union1d(found[:LEADERS].view(np.int64), entries[-1][:LEADERS]))
                     marks.append(np.packbits(odd.astype(bool), bitorder="little").view(np.int64))
                 own = batch.slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays(
@@ -106,15 +108,22 @@ def _linked(pairs: DataFrame, single: DataFrame, rows: DataFrame, width: int, pe
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    place = single.select("set", "key", "text_key")
     where = pairs
     for side in "ab":
-        where = where.join(place.withColumnsRenamed({"set": side, "key": f"{side}_key", "text_key": f"{side}_text"}), side)
-    where = stage(where)
+        columns = {c: f"{side}_{c}" for c in ("key", "text_key", "size", "marks")}
+        where = where.join(single.select("set", *columns).withColumnsRenamed({"set": side} | columns), side)
+    # Two sets differ at least where their bitmaps do, and at most so much if they are to link.
+    # The longer of two bitmaps is folded to the length of the other.
+    folded = ("if(size({0}) > size({1}), zip_with(slice({0}, 1, size({1})), slice({0}, size({1}) + 1, size({1})), (x, y) -> x ^ y), {0})")
+    differ = (f"aggregate(zip_with({folded.format('a_marks', 'b_marks')}, {folded.format('b_marks', 'a_marks')}, "
+              "(x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
+    where = stage(where.where(f"100 * a_size >= {percent} * b_size and 100 * b_size >= {percent} * a_size")
+                  .where(f"{differ} <= a_size + b_size - 2 * ceil({percent} * (a_size + b_size) / {100 + percent})")
+                  .select("a", "b", *[f"{side}_{c}" for side in "ab" for c in ("key", "text_key")]))
     for side in "ab":
         texts = rows.withColumnsRenamed({"key": "k", "text_key": "t"})
-        where = where.join(texts, (F.col(f"{side}_key") == F.col("k")) & (F.col(f"{side}_text") == F.col("t"))).select(
-            *[c for c in where.columns if c not in (f"{side}_key", f"{side}_text")], F.col("text").alias(f"text_{side}"))
+        where = where.join(texts, (F.col(f"{side}_key") == F.col("k")) & (F.col(f"{side}_text_key") == F.col("t"))).select(
+            *[c for c in where.columns if c not in (f"{side}_key", f"{side}_text_key")], F.col("text").alias(f"text_{side}"))
     return stage(where.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct())
 
 
@@ -138,21 +147,29 @@ def near_texts(df: DataFrame, percent: int = 90, width: int = 3, key: str = "doc
     leaders = stage(early.groupBy("shingle").agg(F.min("set").alias("leader"), F.count("*").alias("n")).where("n > 1").select("shingle", "leader"))
     led = early.join(leaders, "shingle").where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
     links = _linked(led, single, rows, width, percent)
-    groups = stage(components(links).withColumnsRenamed({"id": "set", "component_id": "own"}))
 
-    # Sets that no leader has connected yet, by all entries.
-    known = single.join(groups, "set", "left").withColumn("own", F.coalesce("own", "set"))
-    lists = stage(known.select("set", "size", "own", F.posexplode("entries").alias("at", "shingle")))
+    def lists_left() -> DataFrame:
+        """The index lists that hold sets of more than one group, as far as links are known."""
+        groups = components(links).withColumnsRenamed({"id": "set", "component_id": "own"})
+        known = stage(single.select("set", "size", "entries").join(groups, "set", "left").withColumn("own", F.coalesce("own", "set")))
+        lists = known.select("set", "size", "own", F.posexplode("entries").alias("at", "shingle"))
+        mixed = stage(lists.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min_by("set", "own").alias("leader"))
+                      .where("low <> high").select("shingle", "low", "leader"))
+        return stage(lists.join(mixed, "shingle"))
+
+    # Each set against the leader that it shares most lists with.
+    led = (lists_left().where("own <> low").groupBy("set", "leader").count()
+           .groupBy("set").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
+    links = stage(links.union(_linked(led.select(F.col("set").alias("a"), F.col("leader").alias("b")), single, rows, width, percent)))
+
+    # Whatever no leader has connected, by all entries.
+    lists = lists_left().drop("low", "leader")
     other = lists.select(*[F.col(c).alias(f"{c}_b") if c != "shingle" else F.col(c) for c in lists.columns])
     least = f"ceil({percent} * (size + size_b) / {100 + percent})"
     pairs = (lists.join(other, "shingle").where("set < set_b and own <> own_b")
              .where(f"100 * size >= {percent} * size_b and 100 * size_b >= {percent} * size")
              .where(f"1 + least(at, at_b) + least(size - at, size_b - at_b) - 1 >= {least}")
              .select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct())
-    for side in "ab":
-        pairs = pairs.join(single.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("marks").alias(f"marks_{side}")), side)
-    differ = "aggregate(zip_with(marks_a, marks_b, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
-    pairs = pairs.where(f"{differ} <= size_a + size_b - 2 * ceil({percent} * (size_a + size_b) / {100 + percent})").select("a", "b")
     links = links.union(_linked(pairs, single, rows, width, percent))
 
     groups = components(links).withColumnsRenamed({"id": "set", "component_id": "own"})
