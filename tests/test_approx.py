@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, duck_rows
+from comparing import data_dir, duck_rows
 from stockcover.jobs import approx
 
 SCALES = ["sf0.01", "odd"]

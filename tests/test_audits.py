@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 from stockcover.jobs import audits, sql_text
 
 QUERIES = [

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from conftest import data_dir
+from comparing import data_dir
 from stockcover.jobs import timeline
 from stockcover.plans.timeline import compact_lanes
 

@@ -5,7 +5,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from stockcover.jobs import models
 from stockcover.plans.coverage import horizon
 from stockcover.plans.demand import weekly_demand

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from comparing import data_dir, rows_of
 from stockcover.operators.positions import positions
 from stockcover.operators.scan import bucket_of, previous_values, running_totals
 from stockcover.plans.balances import project_balances
