@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcover.llm.components import components
@@ -26,6 +26,8 @@ COMMON_SHARE = 1 / 1000
 LEADERS = 3
 # A bitmap has at least this many bits, and two for each shingle; the number doubles from size to size.
 _MARK_BITS = 1024
+# Bits of the short bitmap that index entries carry, to skip most pairs where lists meet.
+_SHORT_BITS = 256
 _COUNT_AT_ONCE = 4_000_000
 
 
@@ -74,7 +76,7 @@ def _indexed(rows: DataFrame, width: int, percent: int, common: np.ndarray) -> D
         for batch in batches:
             texts = batch.column(2).cast(pa.binary()).to_pylist()
             for part in runs(texts):
-                sizes, names, leads, entries, marks = [], [], [], [], []
+                sizes, names, leads, entries, marks, short = [], [], [], [], [], []
                 for found in _sets(texts[part], width):
                     last = np.isin(found, late.value, assume_unique=True) if len(late.value) else np.zeros(len(found), bool)
                     first = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
@@ -85,14 +87,16 @@ def _indexed(rows: DataFrame, width: int, percent: int, common: np.ndarray) -> D
                     entries.append(np.concatenate([found[~last], found[last]])[:first].view(np.int64))
                     leads.append(np.union1d(found[:LEADERS].view(np.int64), entries[-1][:LEADERS]))
                     marks.append(np.packbits(odd.astype(bool), bitorder="little").view(np.int64))
+                    odd = odd.reshape(-1, _SHORT_BITS).sum(axis=0) & 1
+                    short.append(np.packbits(odd.astype(bool), bitorder="little").view(np.int64))
                 own = batch.slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays(
                     [own.column(0), own.column(1), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                     *[pa.array(x, pa.list_(pa.int64())) for x in (leads, entries, marks)]],
-                    names=["key", "text_key", "size", "set", "leads", "entries", "marks"])
+                     *[pa.array(x, pa.list_(pa.int64())) for x in (leads, entries, marks, short)]],
+                    names=["key", "text_key", "size", "set", "leads", "entries", "marks", "short"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, text_key long, size long, set long, leads array<long>, entries array<long>, marks array<long>")
+    return rows.mapInArrow(run, f"key {kind}, text_key long, size long, set long, leads array<long>, entries array<long>, marks array<long>, short array<long>")
 
 
 def _linked(pairs: DataFrame, single: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -140,19 +144,19 @@ def near_texts(df: DataFrame, percent: int = 90, width: int = 3, key: str = "doc
     rows = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     sets = stage(_indexed(rows, width, percent, common_shingles(rows.select("text"), width)))
     full = sets.where("size > 0 and key is not null")
-    single = stage(full.groupBy("set").agg(F.min(F.struct("key", "text_key")).alias("at"), *[F.first(c).alias(c) for c in ("size", "leads", "entries", "marks")])
-                   .select("set", "at.*", "size", "leads", "entries", "marks"))
+    single = stage(full.groupBy("set").agg(F.min(F.struct("key", "text_key")).alias("at"), *[F.first(c).alias(c) for c in ("size", "leads", "entries", "marks", "short")])
+                   .select("set", "at.*", "size", "leads", "entries", "marks", "short"))
 
     early = single.select("set", F.explode("leads").alias("shingle"))
     leaders = stage(early.groupBy("shingle").agg(F.min("set").alias("leader"), F.count("*").alias("n")).where("n > 1").select("shingle", "leader"))
     led = early.join(leaders, "shingle").where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
     links = _linked(led, single, rows, width, percent)
 
-    def lists_left() -> DataFrame:
+    def lists_left(*bits: Column) -> DataFrame:
         """The index lists that hold sets of more than one group, as far as links are known."""
         groups = components(links).withColumnsRenamed({"id": "set", "component_id": "own"})
-        known = stage(single.select("set", "size", "entries").join(groups, "set", "left").withColumn("own", F.coalesce("own", "set")))
-        lists = known.select("set", "size", "own", F.posexplode("entries").alias("at", "shingle"))
+        known = stage(single.select("set", "size", "entries", *bits).join(groups, "set", "left").withColumn("own", F.coalesce("own", "set")))
+        lists = known.select("*", F.posexplode("entries").alias("at", "shingle")).drop("entries")
         mixed = stage(lists.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min_by("set", "own").alias("leader"))
                       .where("low <> high").select("shingle", "low", "leader"))
         return stage(lists.join(mixed, "shingle"))
@@ -163,11 +167,13 @@ def near_texts(df: DataFrame, percent: int = 90, width: int = 3, key: str = "doc
     links = stage(links.union(_linked(led.select(F.col("set").alias("a"), F.col("leader").alias("b")), single, rows, width, percent)))
 
     # Whatever no leader has connected, by all entries.
-    lists = lists_left().drop("low", "leader")
+    places = range(_SHORT_BITS // 64)
+    lists = lists_left(*[F.col("short")[i].alias(f"bits{i}") for i in places]).drop("low", "leader")
     other = lists.select(*[F.col(c).alias(f"{c}_b") if c != "shingle" else F.col(c) for c in lists.columns])
     least = f"ceil({percent} * (size + size_b) / {100 + percent})"
     pairs = (lists.join(other, "shingle").where("set < set_b and own <> own_b")
              .where(f"100 * size >= {percent} * size_b and 100 * size_b >= {percent} * size")
+             .where(f"{' + '.join(f'bit_count(bits{i} ^ bits{i}_b)' for i in places)} <= size + size_b - 2 * {least}")
              .where(f"1 + least(at, at_b) + least(size - at, size_b - at_b) - 1 >= {least}")
              .select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct())
     links = links.union(_linked(pairs, single, rows, width, percent))
