@@ -7,33 +7,22 @@ from pyspark.sql import functions as F
 
 from stockcover import rules
 from stockcover.functions.schema import conform
-from stockcover.operators.lookup import bounded_broadcast
 from stockcover.plans.kept import counted_rows, kept_balances
 from stockcover.sources.tables import load
 
-# Below this estimated count a distinct count is recomputed exactly.
-EXACT_BELOW = 200
-
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "mrp_ledger")
 
 
-def approx_materials_per_location(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct materials per storage location (HyperLogLog++), exact for small locations.
+def approx_materials_per_location(spark: SparkSession, tables_dir: str, log_size: int = 14) -> DataFrame:
+    """Approximate distinct materials per storage location.
 
-    The sketch keeps a fixed number of registers per location whatever the
-    data size.  Locations whose estimate is small are counted exactly in a
-    second pass restricted to them, where the exact distinct set is small too.
+    One sketch of at most ``2 ** log_size`` hashes a location, which is exact
+    until it is full and then errs by about one part in ``2 ** (log_size / 2)``.
     """
-    ledger = _ledger(spark, tables_dir).select("location", "material")
-    est = ledger.groupBy("location").agg(F.approx_count_distinct("material", rsd).alias("approx"),
-                                         F.count(F.lit(1)).alias("rows"))
-    small = est.where(F.col("approx") < EXACT_BELOW).select("location")
-    exact = ledger.join(bounded_broadcast(small), ledger["location"].eqNullSafe(small["location"]), "left_semi") \
-        .groupBy("location").agg(F.count_distinct("material").alias("exact"))
-    out = est.join(exact, est["location"].eqNullSafe(exact["location"]), "left") \
-        .select(est["location"], F.coalesce(F.col("exact"), F.col("approx")).alias("materials"), est["rows"])
+    out = _ledger(spark, tables_dir).groupBy("location").agg(
+        F.expr(f"theta_sketch_estimate(theta_sketch_agg(material, {log_size}))").alias("materials"), F.count(F.lit(1)).alias("rows"))
     return conform(out, "location string, materials bigint, rows bigint")
 
 
@@ -57,7 +46,7 @@ def heavy_materials(spark: SparkSession, tables_dir: str, min_share: float = 0.0
     ledger = _ledger(spark, tables_dir).select("material")
     candidates = ledger.stat.freqItems(["material"], support=min_share / 2).first()[0]
     cand = spark.createDataFrame([(m,) for m in candidates], "material string")
-    counted = ledger.join(bounded_broadcast(cand), "material", "left_semi").groupBy("material").agg(
+    counted = ledger.join(cand, "material", "left_semi").groupBy("material").agg(
         F.count(F.lit(1)).alias("n"))
     total = ledger.agg(F.count(F.lit(1))).scalar()
     out = counted.select("material", (F.col("n") / total).alias("share")).where(F.col("share") >= min_share / 2)

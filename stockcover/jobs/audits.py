@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stockcover import rules
 from stockcover.functions.schema import conform
 from stockcover.functions.text import fold_text
-from stockcover.operators.lookup import bounded_broadcast
 from stockcover.operators.positions import positions
 from stockcover.plans.coverage import distinct_list
 from stockcover.plans.ledger import sequence
@@ -21,7 +20,7 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bounded_broadcast(load(spark, tables_dir, "exception_texts"))
+    return load(spark, tables_dir, "exception_texts")
 
 
 def exceptions_with_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,6 +108,6 @@ def partitioned_coverage_export(spark: SparkSession, tables_dir: str, export: st
     master = load(spark, tables_dir, "material_master").select("material", "category")
     rows = cov.join(master, "material", "left")
     path = table_location(spark, export)
-    write_tsv(rows, path, partition_by=["category"])
-    back = read_tsv(spark, path, COVERAGE_DDL + ", category string")
+    write_tsv(rows, path, partition_by=["category"], quoted=True)
+    back = read_tsv(spark, path, COVERAGE_DDL + ", category string", quoted=True)
     return back.select("category", *ddl_names(COVERAGE_DDL))

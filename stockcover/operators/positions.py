@@ -15,23 +15,21 @@ from stockcover.operators.scan import running_totals
 from stockcover.session import materialize as stage
 
 SAMPLE_PER_BUCKET = 64
+ROWS_PER_BUCKET = 1_000_000
 
 
-def key_boundaries(df: DataFrame, key: str, buckets: int, seed: int = 17) -> list:
-    """Up to ``buckets - 1`` sorted key values cutting the key range into similar-sized buckets.
+def key_boundaries(df: DataFrame, key: str, buckets: int | None = None, seed: int = 17) -> list:
+    """Sorted key values cutting the key range into similar-sized buckets, by default of about a million rows.
 
-    Only a sample of at most ``buckets * SAMPLE_PER_BUCKET`` keys reaches the
-    driver, so the cost does not grow with the data.
+    Only a sample of about ``2 * SAMPLE_PER_BUCKET`` keys a bucket reaches the driver.
     """
-    if buckets <= 1:
-        return []
     total = df.count()
-    if total == 0:
+    buckets = buckets or max(8, -(-total // ROWS_PER_BUCKET))
+    if total == 0 or buckets == 1:
         return []
     want = buckets * SAMPLE_PER_BUCKET
     fraction = min(1.0, 2.0 * want / total)
-    sample = (df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-              .limit(2 * want).collect())
+    sample = (df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed).collect())
     values = sorted(r[0] for r in sample)
     if not values:
         return []
@@ -59,7 +57,7 @@ def bucket_by_boundaries(key: Column, cuts: list) -> Column:
 
 
 def positions(df: DataFrame, key: str, name: str = "pos", group: list[str] | None = None,
-              buckets: int = 64, zero_based: bool = False, materialize: bool = False) -> DataFrame:
+              buckets: int | None = None, zero_based: bool = False, materialize: bool = False) -> DataFrame:
     """Add ``name``: the row's position in ascending ``key`` order, over all rows or per ``group``.
 
     ``key`` should be unique within a group; ties get distinct positions in an

@@ -3,7 +3,7 @@
 The export has one header line, no quoting, dates as ``yyyy-mm-dd`` and NULL
 written as an empty field.  It is written as a folder of part files by many
 tasks, never funnelled through one.  Reading it back turns every empty field
-into NULL, so a blank text value does not survive the round trip.
+into NULL, so a blank text value survives the round trip only in a quoted export.
 """
 
 from __future__ import annotations
@@ -24,14 +24,18 @@ TSV_OPTIONS = {
 }
 
 
-def write_tsv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+# A quoted export writes a blank text as "" and NULL as \\N, so that they differ.
+QUOTED_OPTIONS = {k: v for k, v in TSV_OPTIONS.items() if k not in ("emptyValue", "quote", "escapeQuotes")} | {"nullValue": "\\N", "escape": '"'}
+
+
+def write_tsv(df: DataFrame, path: str, partition_by: list[str] | None = None, quoted: bool = False) -> None:
     """Write ``df`` as tab-separated text with a header, replacing an earlier export at ``path``."""
-    writer = df.write.mode("overwrite").options(**TSV_OPTIONS)
+    writer = df.write.mode("overwrite").options(**(QUOTED_OPTIONS if quoted else TSV_OPTIONS))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, schema: StructType | str, quoted: bool = False) -> DataFrame:
     """Read a tab-separated export with the given schema; empty fields come back NULL."""
-    return spark.read.schema(schema).options(**TSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**(QUOTED_OPTIONS if quoted else TSV_OPTIONS)).csv(path)
