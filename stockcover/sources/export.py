@@ -24,7 +24,7 @@ TSV_OPTIONS = {
 }
 
 
-# A quoted export writes a blank text as "" and NULL as \\N, so that they differ.
+# A quoted export writes a blank text as "" and NULL as \N, so that they differ.
 QUOTED_OPTIONS = {k: v for k, v in TSV_OPTIONS.items() if k not in ("emptyValue", "quote", "escapeQuotes")} | {"nullValue": "\\N", "escape": '"'}
 
 
