@@ -14,8 +14,10 @@ from stockcover.plans.balances import project_balances
 from stockcover.plans.coverage import COVERAGE_DDL, coverage
 from stockcover.plans.ledger import LEDGER_COLUMNS, LEDGER_DDL, sequence
 from stockcover.plans.report_ledger import build_ledger
+from stockcover.session import materialize
 from stockcover.sources.export import read_tsv, write_tsv
-from stockcover.sources.store import replace_table, snapshot_once, table_location
+from stockcover.sources.report import read_report_text
+from stockcover.sources.store import read_table, replace_table, snapshot_once, table_location
 from stockcover.sources.tables import load
 
 
@@ -61,21 +63,34 @@ def snapshot_material_context(spark: SparkSession, tables_dir: str, table: str |
 
 
 def merge_report(stored: DataFrame, report_ledger: DataFrame) -> DataFrame:
-    """Materials in the new report replace all their stored rows; other stored materials stay.
-
-    Stored rows are numbered by ``row_ord``, report rows keep their report order.
-    """
+    """Materials in the new report replace all their stored rows; other stored materials keep theirs, ``seq`` included."""
     new_rows = report_ledger.select(*LEDGER_COLUMNS)
-    kept = sequence(stored).join(new_rows.select("material").distinct(), "material", "left_anti")
+    kept = stored.join(new_rows.select("material").distinct(), "material", "left_anti")
     return kept.select(*LEDGER_COLUMNS).unionByName(new_rows)
 
 
-def replace_materials_from_report(spark: SparkSession, tables_dir: str, table: str = "merged_ledger") -> DataFrame:
-    """Upsert the parsed report into the stored ledger and write the result back."""
-    merged = merge_report(_ledger(spark, tables_dir), build_ledger(load(spark, tables_dir, "mrp_lines")))
+def upsert_report(spark: SparkSession, lines: DataFrame, table: str = "ledger") -> DataFrame:
+    """Merge a report's lines into the stored ledger ``table`` and write the result back to it.
+
+    Reports can follow each other: each replaces only its own materials.  The
+    same report again leaves the table as it is.
+    """
+    merged = merge_report(read_table(spark, table), build_ledger(lines))
     return replace_table(spark, conform(merged, LEDGER_DDL), table)
 
 
+def replace_materials_from_report(spark: SparkSession, tables_dir: str, table: str = "merged_ledger") -> DataFrame:
+    """Store the folder's ledger and upsert the folder's report into it."""
+    refresh_ledger_table(spark, tables_dir, table)
+    return upsert_report(spark, load(spark, tables_dir, "mrp_lines"), table)
+
+
+def ledger_from_files(spark: SparkSession, folder: str, table: str = "file_ledger") -> DataFrame:
+    """Build and store the ledger of a folder of report text files; each row keeps its file and line number."""
+    rows = build_ledger(read_report_text(spark, folder))
+    return replace_table(spark, conform(rows, f"file_name string, line_no int, {LEDGER_DDL}"), table)
+
+
 def material_type_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct storage-location and material-type pairs, ranked by type then location."""
     return conform(audit.location_types(_ledger(spark, tables_dir)),
@@ -88,7 +103,7 @@ def reconcile_balances(spark: SparkSession, tables_dir: str, detail_table: str =
     The drill-down - every balance row of each disagreeing material - is stored
     as ``detail_table``.
     """
-    balances = project_balances(_ledger(spark, tables_dir))
+    balances = materialize(project_balances(_ledger(spark, tables_dir)))
     found = audit.mismatches(balances)
     replace_table(spark, audit.mismatch_detail(balances, found), detail_table)
     return conform(found, audit.MISMATCH_DDL)

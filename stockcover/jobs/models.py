@@ -90,11 +90,14 @@ def weekly_demand_forecast(spark: SparkSession, tables_dir: str, weeks_ahead: in
     return conform(out, "material string, week_start date, weeks_ahead int, forecast_demand double, history_weeks int")
 
 
-CLUSTER_FEATURES = ["mean_weekly_demand", "demand_cv", "active_week_share", "days_covered", "shortage_spells"]
+CLUSTER_FEATURES = ["mean_weekly_demand", "demand_cv", "active_week_share", "days_covered", "shortage_spells", "lead_time_days"]
 
 
-def demand_profiles(ledger: DataFrame, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
-    """Per in-scope material: weekly demand level and variability, coverage days and shortage spells."""
+def demand_profiles(ledger: DataFrame, master: DataFrame, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Per in-scope material: weekly demand level and variability, coverage days, shortage spells and lead time.
+
+    A material that the master does not know has a lead time of zero.
+    """
     weekly = weekly_demand(ledger)
     span = weekly.groupBy("material").agg(
         F.sum("demand").alias("total"), F.sum(F.col("demand") * F.col("demand")).alias("sq"),
@@ -111,14 +114,15 @@ def demand_profiles(ledger: DataFrame, as_of: str = rules.DEFAULT_AS_OF) -> Data
         "material", F.datediff(F.coalesce("run_out_0", h), day).cast("double").alias("days_covered"))
     spells = shortage_spells(long_balances(kept_balances(ledger)).where("scenario = 0")) \
         .groupBy("material").agg(F.count(F.lit(1)).cast("double").alias("shortage_spells"))
-    out = cover.join(stats, "material", "left").join(spells, "material", "left")
+    lead_times = master.select("material", F.col("lead_time_days").cast("double"))
+    out = cover.join(stats, "material", "left").join(spells, "material", "left").join(lead_times, "material", "left")
     return out.fillna(0.0, subset=CLUSTER_FEATURES)
 
 
 def material_demand_clusters(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7,
                              as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
-    """Segment materials by weekly demand pattern and shortage behaviour with k-means on standardised features."""
-    profiles = demand_profiles(load(spark, tables_dir, "mrp_ledger"), as_of)
+    """Segment materials by weekly demand, shortages and lead time with k-means on standardised features."""
+    profiles = demand_profiles(load(spark, tables_dir, "mrp_ledger"), load(spark, tables_dir, "material_master"), as_of)
     assembler = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=40)

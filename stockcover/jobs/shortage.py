@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockcover import rules
 from stockcover.functions.schema import conform
+from stockcover.jobs.planning import dated_stock_projection
 from stockcover.plans import shortage
-from stockcover.plans.coverage import horizon, run_outs
+from stockcover.plans.coverage import horizon, location_coverage, run_outs
 from stockcover.plans.kept import kept_balances
+from stockcover.plans.timeline import WINDOW_AFTER_DAYS, WINDOW_BEFORE_DAYS
+from stockcover.plans.balances import BALANCE_COLUMNS
+from stockcover.session import materialize
 from stockcover.sources.tables import load
 
 
@@ -32,7 +36,8 @@ def deepest_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shortage_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each spell of shortage per material and scenario, from its first short row to the recovery."""
-    long = shortage.long_balances(kept_balances(_ledger(spark, tables_dir)))
+    # The running pass over the long table reads it twice, so the balances are computed once before.
+    long = shortage.long_balances(materialize(kept_balances(_ledger(spark, tables_dir)).select("material", "seq", "mrp_date", *BALANCE_COLUMNS)))
     return conform(shortage.shortage_spells(long),
                    "material string, scenario int, start_seq int, start_date date, end_seq int, rows int, "
                    "min_balance decimal(30,6), recovery_seq int, recovery_date date")
@@ -43,8 +48,6 @@ def top_shortage_materials(spark: SparkSession, tables_dir: str, top: int = 20)
     low = shortage.lowest_points(kept_balances(_ledger(spark, tables_dir))).where("scenario = 0")
     short = low.where(shortage.is_short("min_balance"))
     ranked = short.orderBy(F.col("min_balance").asc(), F.col("material").asc()).limit(top)
-    from pyspark.sql import Window
-
     # At most ``top`` rows remain, so one ordered window over them is cheap.
     w = Window.orderBy(F.col("min_balance").asc(), F.col("material").asc())
     return conform(ranked.select(F.row_number().over(w).alias("rank_no"), "material", "min_balance",
@@ -125,6 +128,51 @@ def shortage_watchlist(spark: SparkSession, tables_dir: str, as_of: str = rules.
     return conform(out, "material string, material_type string, scenario int, run_out_date date, days_to_run_out int")
 
 
+def run_out_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run-out dates per material and storage location, for plants that plan each location by itself."""
+    return conform(location_coverage(_ledger(spark, tables_dir)),
+                   "material string, location string, " + ", ".join(f"{c} date" for c in rules.RUN_OUT_COLUMNS))
+
+
+def shortage_days_in_window(spark: SparkSession, tables_dir: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Days of the chart window on which a material's stock, netted by date, is at or below zero.
+
+    A date's closing stock holds until the next date with planning rows, so
+    each date adds a span of days; the days themselves are never listed.
+    """
+    day = F.lit(as_of).cast("date")
+    start, end = F.date_sub(day, WINDOW_BEFORE_DAYS), F.date_add(day, WINDOW_AFTER_DAYS)
+    following = F.lead("mrp_date").over(Window.partitionBy("material", "scenario").orderBy("mrp_date"))
+    spans = dated_stock_projection(spark, tables_dir).select(
+        "material", "scenario", shortage.is_short("closing_qty").alias("short"),
+        F.greatest("mrp_date", start).alias("first"), F.least(F.date_sub(following, 1), end).alias("last"))
+    counted = F.col("short") & (F.col("first") <= F.col("last"))
+    out = spans.groupBy("material", "scenario").agg(
+        F.coalesce(F.sum(F.when(counted, F.datediff("last", "first") + 1)), F.lit(0)).alias("short_days"),
+        F.min(F.when(counted, F.col("first"))).alias("first_short_day"))
+    return conform(out, "material string, scenario int, short_days int, first_short_day date")
+
+
+def run_out_outlook(spark: SparkSession, tables_dir: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    """How many materials will have run out by each week of the chart window, with the chart's date labels."""
+    start = F.date_sub(F.lit(as_of).cast("date"), WINDOW_BEFORE_DAYS)
+    weeks = (WINDOW_BEFORE_DAYS + WINDOW_AFTER_DAYS) // 7
+    grid = spark.range(1).select(F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("week"), F.lit(list(rules.SCENARIOS)).alias("s")) \
+        .select("week", F.explode("s").alias("scenario"))
+    pairs = ", ".join(f"{k}, run_out_{k}" for k in rules.SCENARIOS)
+    long = run_outs(_ledger(spark, tables_dir), with_profile=False).select(
+        F.expr(f"stack({len(rules.SCENARIOS)}, {pairs}) AS (scenario, run_out)"))
+    # The first week that shows a run-out; weeks past the window are one group, so few rows remain.
+    reached = long.select("scenario", F.least(F.greatest(F.ceil(F.datediff("run_out", start) / 7), F.lit(0)), F.lit(weeks + 1)).alias("from"),
+                          F.col("run_out").isNull().alias("never")).groupBy("scenario", "from", "never").agg(F.count(F.lit(1)).alias("n"))
+    out = grid.join(reached, "scenario", "left").groupBy("week", "scenario").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("materials"),
+        F.coalesce(F.sum(F.when(~F.col("never") & (F.col("from") <= F.col("week")), F.col("n"))), F.lit(0)).alias("run_out_materials"))
+    day = F.date_add(start, F.col("week") * 7)
+    return conform(out.withColumns({"day": day, "label": F.date_format(day, "MMM-dd\nyyyy")}),
+                   "day date, scenario int, label string, materials bigint, run_out_materials bigint")
+
+
 def lead_time_exposure(spark: SparkSession, tables_dir: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
     """Materials whose committed stock (scenario 2) runs out before an order placed today could arrive."""
     per = run_outs(_ledger(spark, tables_dir), with_profile=False).where(F.col("run_out_2").isNotNull())

@@ -25,6 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
+# Group and chunk as one struct.  It is never NULL itself and NULL fields equal each other in it, so rows
+# that the join has dealt out by it already lie where the window needs them.
+KEY = "_group_chunk"
 
 
 def _prefix(name: str) -> str:
@@ -56,7 +59,8 @@ def running_totals(
     maxes_before = maxes_before or {}
     group = list(group)
     all_maxes = {**maxes, **maxes_before}
-    base = df.select("*", chunk.alias(CHUNK), *[expr.alias(f"_v_{name}") for name, expr in {**sums, **all_maxes}.items()])
+    base = df.select("*", chunk.alias(CHUNK), *[expr.alias(f"_v_{name}") for name, expr in {**sums, **all_maxes}.items()]) \
+        .withColumn(KEY, F.struct(*group, CHUNK))
 
     aggs = [F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums]
     aggs += [F.max(f"_v_{n}").alias(f"_t_{n}") for n in all_maxes]
@@ -68,10 +72,10 @@ def running_totals(
     offset_cols += [F.max(f"_t_{n}").over(earlier).alias(_prefix(n)) for n in all_maxes]
     if position:
         offset_cols.append(F.coalesce(F.sum("_t__rows").over(earlier), F.lit(0)).alias(_prefix("_rows")))
-    offsets = totals.select(*group, CHUNK, *offset_cols)
+    offsets = totals.select(F.struct(*group, CHUNK).alias(KEY), *offset_cols)
 
-    joined = _join_on_keys(base, offsets, [*group, CHUNK])
-    inside = Window.partitionBy(*group, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = base.join(offsets, KEY)
+    inside = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = []
     for name in sums:
         within = F.sum(f"_v_{name}").over(inside)
@@ -79,26 +83,15 @@ def running_totals(
         out.append(F.coalesce(before + within, within, before).alias(name))
     for name in maxes:
         out.append(F.greatest(F.col(_prefix(name)), F.max(f"_v_{name}").over(inside)).alias(name))
-    inside_before = Window.partitionBy(*group, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside_before = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     for name in maxes_before:
         out.append(F.greatest(F.col(_prefix(name)), F.max(f"_v_{name}").over(inside_before)).alias(name))
     if position:
-        out.append((F.col(_prefix("_rows")) + F.row_number().over(Window.partitionBy(*group, CHUNK).orderBy(*order))).cast("int").alias(position))
+        out.append((F.col(_prefix("_rows")) + F.row_number().over(Window.partitionBy(KEY).orderBy(*order))).cast("int").alias(position))
     keep = [c for c in df.columns]
     return joined.select(*keep, *out)
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL equals NULL (group keys such as a category may be NULL)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def previous_values(
     df: DataFrame,
     group: Sequence[str],
@@ -113,14 +106,14 @@ def previous_values(
     a chunk's first row, the last row of the group's previous chunk.
     """
     group = list(group)
-    base = df.withColumn(CHUNK, chunk)
+    base = df.withColumn(CHUNK, chunk).withColumn(KEY, F.struct(*group, CHUNK))
     order_key = F.struct(*[F.col(o) for o in order])
     last = base.groupBy(*group, CHUNK).agg(
         F.max_by(F.struct(*[F.col(c) for c in columns]), order_key).alias("_last"))
     earlier = Window.partitionBy(*group).orderBy(CHUNK)
-    prev_chunk = last.select(*group, CHUNK, F.lag("_last").over(earlier).alias("_prev_chunk_last"))
-    joined = _join_on_keys(base, prev_chunk, [*group, CHUNK])
-    inside = Window.partitionBy(*group, CHUNK).orderBy(*order)
+    prev_chunk = last.select(F.struct(*group, CHUNK).alias(KEY), F.lag("_last").over(earlier).alias("_prev_chunk_last"))
+    joined = base.join(prev_chunk, KEY)
+    inside = Window.partitionBy(KEY).orderBy(*order)
     first_in_chunk = F.row_number().over(inside) == 1
     out = [
         F.when(first_in_chunk, F.col(f"_prev_chunk_last.{c}")).otherwise(F.lag(c).over(inside)).alias(f"prev_{c}")

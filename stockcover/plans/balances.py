@@ -20,8 +20,9 @@ BALANCE_COLUMNS = [f"balance_{k}" for k in rules.SCENARIOS]
 
 
 def with_balances(ledger: DataFrame, order: str = "row_ord", chunk: Column | None = None,
-                  chunk_width: int = DEFAULT_CHUNK_WIDTH, position: str | None = None) -> DataFrame:
-    """Every ledger row with ``counted`` and the five running balances.
+                  chunk_width: int = DEFAULT_CHUNK_WIDTH, position: str | None = None,
+                  group: tuple[str, ...] = ("material",)) -> DataFrame:
+    """Every ledger row with ``counted`` and the five running balances of its ``group``.
 
     The balances are computed over all rows given but only kept rows add to
     them, so they equal running sums over the kept rows alone.  With
@@ -31,7 +32,7 @@ def with_balances(ledger: DataFrame, order: str = "row_ord", chunk: Column | Non
         chunk = bucket_of(F.col(order), chunk_width)
     flagged = with_counted(ledger)
     sums = {f"balance_{k}": scenario_quantity(k) for k in rules.SCENARIOS}
-    return running_totals(flagged, ["material"], [order], chunk, sums=sums, position=position)
+    return running_totals(flagged, group, [order], chunk, sums=sums, position=position)
 
 
 PROJECTED_BALANCES_DDL = (

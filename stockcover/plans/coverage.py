@@ -55,7 +55,6 @@ def run_outs(ledger: DataFrame, order: str = "row_ord", chunk_width: int = DEFAU
     typed = ledger.where(in_scope_type())
     bal = with_balances(typed, order=order, chunk_width=chunk_width)
     kept = F.col("counted")
-    limit = F.lit(threshold).cast("decimal(10,6)")
     aggs = []
     if with_profile:
         aggs += [
@@ -67,8 +66,27 @@ def run_outs(ledger: DataFrame, order: str = "row_ord", chunk_width: int = DEFAU
             earliest_date_where(kept & (F.col("exception_code") == rules.PUSH_OUT_CODE)).alias("push_out_date"),
             earliest_date_where(kept & (F.col("exception_code") == rules.CANCEL_CODE)).alias("cancel_date"),
         ]
-    aggs += [earliest_date_where(kept & (F.col(f"balance_{k}") < limit)).alias(f"run_out_{k}") for k in rules.SCENARIOS]
-    return bal.groupBy("material").agg(*aggs)
+    return bal.groupBy("material").agg(*aggs, *_earliest_short(threshold))
+
+
+def _earliest_short(threshold: str) -> list[Column]:
+    """Each scenario's run-out: the earliest date of a kept row whose balance is short."""
+    limit = F.lit(threshold).cast("decimal(10,6)")
+    return [earliest_date_where(F.col("counted") & (F.col(f"balance_{k}") < limit)).alias(f"run_out_{k}") for k in rules.SCENARIOS]
+
+
+def location_coverage(ledger: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH,
+                      threshold: str = rules.RUN_OUT_THRESHOLD) -> DataFrame:
+    """Run-out dates per material and location with a kept row, each location planned by itself."""
+    place = ("material", "location")
+    bal = with_balances(with_counted(ledger).where("counted").drop("counted"), chunk_width=chunk_width, group=place)
+    per_place = bal.groupBy(*place).agg(*_earliest_short(threshold)).withColumn("_horizon", horizon(ledger))
+    return per_place.select(*place, *_filled())
+
+
+def _filled() -> list[Column]:
+    """The run-out columns by name, filled with the horizon."""
+    return [F.coalesce(F.col(f"run_out_{k}"), F.col("_horizon")).alias(name) for k, name in enumerate(rules.RUN_OUT_COLUMNS)]
 
 
 def coverage(ledger: DataFrame, order: str = "row_ord", chunk_width: int = DEFAULT_CHUNK_WIDTH,
@@ -77,9 +95,7 @@ def coverage(ledger: DataFrame, order: str = "row_ord", chunk_width: int = DEFAU
     # The horizon is selected once so that all five fills share one scalar subquery.
     per_material = run_outs(ledger, order=order, chunk_width=chunk_width, threshold=threshold) \
         .withColumn("_horizon", horizon(ledger))
-    fills = {name: F.coalesce(F.col(f"run_out_{k}"), F.col("_horizon")).alias(name)
-             for k, name in enumerate(rules.RUN_OUT_COLUMNS)}
     return per_material.select(
         "material", "material_type", "locations", "elements", "exception_codes",
-        "pull_in_date", "push_out_date", "cancel_date", *fills.values(),
+        "pull_in_date", "push_out_date", "cancel_date", *_filled(),
     )

@@ -87,9 +87,12 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()`` but computes the input only
     once: an eager reliable checkpoint runs the plan a second time to write its
     files unless the data is also cached.  The copy lives in the shared folder,
-    so it survives the loss of the executors that wrote it.
+    so it survives the loss of the executors that wrote it, and is removed when
+    the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/stockcover-stage-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.parquet(path)

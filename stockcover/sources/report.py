@@ -23,14 +23,14 @@ def field_names(n: int = FIELD_COUNT) -> list[str]:
 
 
 def read_report_text(spark: SparkSession, path: str) -> DataFrame:
-    """Report text files as ``(file_name, line_no, line)`` rows.
+    """The text files of a folder as ``(file_name, line_no, line)`` rows; only line feeds end a line.
 
     Line numbers are recovered from each line's file block and position in the
     scan, numbered per file with the chunked running count, so a large file is
-    numbered by many tasks.
+    numbered by many tasks.  ``file_name`` leaves out the folders.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),

@@ -83,10 +83,14 @@ class ReportIngest:
                 "material",
                 F.coalesce("new_seq", "last_seq").alias("last_seq"),
                 F.coalesce("new_balance", "balance_0").alias("balance_0"))
-            write_batch(conform(merged, STATE_DDL), self.state_root, batch_id)
+            self.save_progress(merged, batch_id)
         finally:
             ledger.unpersist()
 
+    def save_progress(self, state: DataFrame, batch_id: int) -> None:
+        """Store how far every material has come; the last write of a batch."""
+        write_batch(conform(state, STATE_DDL), self.state_root, batch_id)
+
     def start(self, source_dir: str, checkpoint: str, files_per_batch: int = 1,
               available_now: bool = True, handler=None) -> StreamingQuery:
         """Start the stream over report files landing in ``source_dir``.

@@ -6,7 +6,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["mrp_ledger", "mrp_lines", "material_master", "schedule_lines", "lane_labels", "exception_texts"]
+TABLES = ["mrp_ledger", "mrp_lines", "material_master", "schedule_lines", "lane_labels", "exception_texts",
+          "run_ledger", "planning_runs"]
 
 
 def data_dir(scale: str) -> str:

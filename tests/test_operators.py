@@ -33,6 +33,18 @@ def test_running_totals_equal_plain_window(spark):
         assert rows_of(got.select("g", "o", "s", "m", "p")) == expected
 
 
+def test_running_totals_deal_out_the_rows_once(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = running_totals(_small_groups(spark), ["g"], ["o"], bucket_of(F.col("o"), 16), sums={"s": F.col("v")}, position="p")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Three exchanges are of one row per chunk: its total, the running total and its offset.
+    assert plan.count("Exchange hashpartitioning") == 4, plan
+
+
 def test_maxes_before_equal_window_over_earlier_rows(spark):
     df = _small_groups(spark)
     w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
