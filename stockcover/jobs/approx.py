@@ -73,11 +73,13 @@ def sampled_mismatch_rate(spark: SparkSession, tables_dir: str, fraction: float
     keyed = bal.select("material_type", bad.alias("bad"),
                        F.xxhash64(F.lit(seed), "material", "seq").alias("h"),
                        sample_flag(seed, fraction, "material", "seq").alias("picked"))
-    lowest = keyed.groupBy("material_type").agg(F.min("h").alias("min_h"))
-    chosen = keyed.join(lowest, keyed["material_type"].eqNullSafe(lowest["material_type"])) \
-        .where(F.col("picked") | (F.col("h") == F.col("min_h"))).drop(lowest["material_type"])
-    out = chosen.groupBy("material_type").agg(
-        F.count(F.lit(1)).alias("sampled_rows"), F.count(F.when(F.col("bad"), 1)).alias("sampled_mismatches"))
+    counted = keyed.groupBy("material_type").agg(
+        F.count_if("picked").alias("n"), F.count_if(F.col("picked") & F.col("bad")).alias("n_bad"),
+        F.min(F.struct("h", "picked", "bad")).alias("lowest"))
+    added = ~F.col("lowest.picked")
+    out = counted.select(
+        "material_type", (F.col("n") + added.cast("long")).alias("sampled_rows"),
+        (F.col("n_bad") + (added & F.col("lowest.bad")).cast("long")).alias("sampled_mismatches"))
     out = out.withColumn("rate", F.col("sampled_mismatches") / F.col("sampled_rows"))
     return conform(out, "material_type string, sampled_rows bigint, sampled_mismatches bigint, rate double")
 

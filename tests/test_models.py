@@ -27,6 +27,19 @@ def test_exception_model_is_calibrated_on_held_out_rows(spark):
     assert logloss(scored.p) <= logloss(pd.Series([base] * len(scored))) + 0.01
 
 
+def test_exception_model_learns_a_clear_pattern(spark):
+    # Made-up rows: nine of ten schedule lines carry a message, one of ten reservations does.
+    rows = spark.range(2000).selectExpr(
+        "id as row_ord", "'m' as material", "date '2026-03-10' as mrp_date", "if(id % 2 = 0, 'BE', 'AR') as element",
+        "'ZRAW' as material_type", "'0001' as location", "cast(5 as decimal(20,6)) as qty",
+        "if((id % 2 = 0) = (floor(id / 2) % 10 <> 0), '10', null) as exception_code")
+    feats = models.exception_features(rows)
+    train, test = feats.where("row_ord < 1600"), feats.where("row_ord >= 1600")
+    scored = models.exception_pipeline().fit(train).transform(test).select(
+        "label", models.vector_to_array("probability")[1].alias("p")).toPandas()
+    assert ((scored.p - scored.label) ** 2).mean() < 0.6 * ((train.agg(F.avg("label")).first()[0] - scored.label) ** 2).mean()
+
+
 def test_exception_scores_cover_every_unmessaged_row(spark):
     out = models.exception_message_model(spark, data_dir("sf0.001"))
     ledger = load(spark, data_dir("sf0.001"), "mrp_ledger")
