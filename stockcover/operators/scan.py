@@ -11,7 +11,8 @@ large share of all rows.  These operators therefore work in two levels:
    aggregate), and a running total over the chunks of each group gives every
    chunk the sum of all earlier chunks.  This table has one row per chunk.
 3. The rows are joined to their chunk offset and the running value inside the
-   chunk is computed with a window partitioned by (group, chunk).
+   chunk is computed with a window partitioned by (group, chunk).  Join and
+   window use the same key, so the rows are shuffled once.
 
 The result equals the one-level window exactly, including SQL's NULL rules:
 a running sum stays NULL until its first non-NULL input.
