@@ -41,7 +41,8 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """The shingles that more than :data:`COMMON_SHARE` of all texts have.
 
     Such a shingle must reach the share in one of the parts that tasks count on
-    their own, so only those are added up.
+    their own, so only those are added up.  Small partitions are counted
+    together, as a share of few texts is less than one text.
     """
 
     def often(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -64,7 +65,8 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
             yield often(held)
 
     least = texts.count() * COMMON_SHARE
-    found = texts.mapInArrow(run, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    parts = max(1, int(least / 3))
+    found = texts.coalesce(parts).mapInArrow(run, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
     return np.sort(found.where(F.col("texts") > least).select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
 
 
