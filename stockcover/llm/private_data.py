@@ -26,8 +26,8 @@ _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _WORD = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?!\p{N})"
 # Code points before and after an address in which words can reveal it.
 REACH = 60
-# Different surroundings in which a word must be seen with an address before it can count as revealing.
-SUPPORT = 3
+# Texts as which the corpus as a whole counts beside those that hold an address, so that few of them prove less than many.
+PRIOR = 0.5
 GENERALISE, REMOVE = 0.8, 0.95
 _RUN = 256
 
@@ -78,18 +78,16 @@ def base_spans(df: DataFrame, text: str = "text") -> DataFrame:
 
 def _revealing(near: DataFrame, df: DataFrame, text: str) -> DataFrame:
     """``(entity, word, kind)`` of the words that reveal an address or number by more than the thresholds."""
-    alone = near.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"), F.count_distinct("around").alias("seen"))
-    both = near.groupBy("entity", "word").agg(F.count_distinct("text_key").alias("together"), F.count_distinct("around").alias("support"))
-    pairs = stage(both.where(f"support >= {SUPPORT}").join(alone.where(f"seen >= {SUPPORT}"), "entity"))
-    words = pairs.select("word").distinct()
+    alone = near.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"))
+    both = near.groupBy("entity", "word").agg(F.count_distinct("text_key").alias("together"))
+    pairs = stage(both.join(alone, "entity"))
     texts = df.select(F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))).alias("word"))
-    # Without any pair there is nothing to look up in the corpus.
-    used = texts.join(words, "word", "left_semi").groupBy("word").agg(F.count("*").alias("with_word")) if not pairs.isEmpty() \
-        else words.withColumn("with_word", F.lit(0).cast("long"))
+    used = texts.groupBy("word").agg(F.count("*").alias("with_word"))
     rows = df.count()
     return (pairs.join(used, "word")
             .withColumn("informs", F.log2(F.lit(float(rows)) / F.col("with_entity")))
-            .withColumn("shared", F.log2(F.col("together") * float(rows) / (F.col("with_entity") * F.greatest("with_word", "together"))))
+            .withColumn("expected", F.greatest("with_word", "together") / F.lit(float(rows)))
+            .withColumn("shared", F.log2((F.col("together") + PRIOR * F.col("expected")) / ((F.col("with_entity") + PRIOR) * F.col("expected"))))
             .where(F.col("shared") >= GENERALISE * F.col("informs")).where("informs > 0")
             .select("entity", "word", F.when(F.col("shared") >= REMOVE * F.col("informs"), "removed").otherwise("generalised").alias("kind")))
 
@@ -109,7 +107,7 @@ def personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     found = stage(spans.select("key", "text_key", "base", F.expr(
         f"transform(base, b -> named_struct('entity', lower(b.match), 'at', greatest(b.start - {REACH}, 0), 'start', b.start, 'end', b.end, 'around', {around}))").alias("places")))
     near = (found.select("key", "text_key", F.inline("places")).select("*", F.explode(located("around", _WORD)).alias("w"))
-            .select("key", "text_key", "entity", F.xxhash64("around").alias("around"), F.lower("w.match").alias("word"),
+            .select("key", "text_key", "entity", F.lower("w.match").alias("word"),
                     (F.col("at") + F.col("w.start")).alias("from"), (F.col("at") + F.col("w.start") + F.length("w.match")).alias("to"), "start", "end")
             .where("`to` <= start or `from` >= `end`"))
     near = stage(near)

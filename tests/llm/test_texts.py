@@ -74,6 +74,14 @@ def test_words_that_only_stand_beside_one_address_are_revealed(spark):
     assert all(rows[i] == texts[i] for i in range(4, 64))
 
 
+def test_a_name_beside_an_address_that_is_mentioned_once_is_revealed(spark):
+    # Made up: the name and the address.
+    texts = ["note asks zanzibarette at jo@made-up.example today"] + [f"note asks at today {i}" for i in range(60)]
+    rows = {r.doc_id: r.text for r in private_data.sanitised(documents(spark, texts)).collect()}
+    assert "zanzibarette" not in rows[0] and rows[0].startswith("note asks ") and rows[0].endswith(" at [email] today")
+    assert all(rows[i] == texts[i] for i in range(1, 61))
+
+
 def test_a_passage_stays_only_where_it_comes_first(spark):
     texts = ["Some start here. " + PASSAGE + "An end.", "Another start of it " + PASSAGE + "Other end.", None, "", "Short text.", PASSAGE]
     rows = {r.doc_id: r for r in passages.without_repeats(documents(spark, texts), removed="gone").collect()}
