@@ -1,6 +1,6 @@
 """Personal data in texts, and the words that give it away.
 
-Addresses and numbers are found by their form.  How strongly a word beside them
+Addresses and numbers are found by their form.  How strongly a word in the same text
 reveals the person is estimated from the corpus: the pointwise mutual information
 of word and address, against the information that the address itself carries.
 Words over a threshold are generalised, those over a higher one removed.
@@ -24,8 +24,6 @@ FORMS = {
 # A character that every match of the kind has, to pass over most texts quickly.
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _WORD = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?!\p{N})"
-# Code points before and after an address in which words can reveal it.
-REACH = 60
 # Texts as which the corpus as a whole counts beside those that hold an address, so that few of them prove less than many.
 PRIOR = 0.5
 GENERALISE, REMOVE = 0.8, 0.95
@@ -76,45 +74,58 @@ def base_spans(df: DataFrame, text: str = "text") -> DataFrame:
         for rank, kind in enumerate(FORMS)])
 
 
-def _revealing(near: DataFrame, df: DataFrame, text: str) -> DataFrame:
-    """``(entity, word, kind)`` of the words that reveal an address or number by more than the thresholds."""
-    alone = near.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"))
-    both = near.groupBy("entity", "word").agg(F.count_distinct("text_key").alias("together"))
-    pairs = stage(both.join(alone, "entity"))
-    texts = df.select(F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))).alias("word"))
-    used = texts.groupBy("word").agg(F.count("*").alias("with_word"))
-    rows = df.count()
-    return (pairs.join(used, "word")
-            .withColumn("informs", F.log2(F.lit(float(rows)) / F.col("with_entity")))
-            .withColumn("expected", F.greatest("with_word", "together") / F.lit(float(rows)))
-            .withColumn("shared", F.log2((F.col("together") + PRIOR * F.col("expected")) / ((F.col("with_entity") + PRIOR) * F.col("expected"))))
-            .where(F.col("shared") >= GENERALISE * F.col("informs")).where("informs > 0")
-            .select("entity", "word", F.when(F.col("shared") >= REMOVE * F.col("informs"), "removed").otherwise("generalised").alias("kind")))
+def _small(text: str) -> Column:
+    """The text in small letters, each at its old place: the dotted capital I alone would become two code points."""
+    return F.lower(F.replace(F.col(text), F.lit("İ"), F.lit("i")))
+
+
+def _revealing(named: DataFrame, df: DataFrame) -> DataFrame:
+    """``(text_key, word, kind)`` of the words in each text that reveal one of its addresses or numbers by more than the thresholds.
+
+    ``named`` has the texts with addresses, each once, with their ``entities``.
+    """
+    words = F.array_distinct(F.split("small", r"[^\p{L}\p{N}]+"))
+    rows = float(df.count())
+    used = df.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    entities = named.select("text_key", F.explode("entities").alias("entity"))
+    # Those of one text only share all their counts, so one stands for them.
+    entities = (entities.join(entities.groupBy("entity").agg(F.count("*").alias("with_entity")), "entity")
+                .select("text_key", "with_entity", F.expr("if(with_entity = 1, string(text_key), entity)").alias("entity")).distinct())
+    # A word in more texts than this stays under the lower threshold even if it is in every text of the address.
+    most = f"{rows} * pow(with_entity / {rows}, {GENERALISE}) + 1"
+    pairs = stage(named.select("text_key", F.explode(words).alias("word")).where(r"word rlike '^\\p{L}{3,}$'").join(used, "word")
+                  .join(entities, "text_key").where(f"with_word <= {most}"))
+    together = pairs.groupBy("entity", "word").agg(F.count("*").alias("together"), F.first("with_entity").alias("with_entity"), F.first("with_word").alias("with_word"))
+    strong = (together.withColumn("informs", F.log2(F.lit(rows) / F.col("with_entity")))
+              .withColumn("expected", F.greatest("with_word", "together") / F.lit(rows))
+              .withColumn("shared", F.log2((F.col("together") + PRIOR * F.col("expected")) / ((F.col("with_entity") + PRIOR) * F.col("expected"))))
+              .where(F.col("shared") >= GENERALISE * F.col("informs")).where("informs > 0")
+              .select("entity", "word", F.when(F.col("shared") >= REMOVE * F.col("informs"), "removed").otherwise("generalised").alias("kind")))
+    return pairs.select("text_key", "entity", "word").join(strong, ["entity", "word"]).groupBy("text_key", "word").agg(F.max("kind").alias("kind"))
 
 
 def personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, text_key, base, revealing)`` for each row: spans of addresses and numbers, and of words that reveal them.
 
     Spans are ``struct<start, end, kind, ...>`` in code points, the base ones by
-    start and then in the order of :data:`FORMS`; kinds may overlap.  A missing or
+    start and then in the order of :data:`FORMS`; kinds may overlap.  A revealing
+    word has one wherever it stands in the text outside of these.  A missing or
     empty text has none.  ``text_key`` tells apart rows that repeat a key with
     another text; repeated rows get the same spans.
     """
     rows = df.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     spans = base_spans(rows.withColumn("text_key", F.xxhash64("text"))).withColumn("base", F.array_sort(F.expr(
         f"transform(concat({', '.join(FORMS)}), s -> named_struct('start', s.start, 'rank', s.rank, 'end', s.end, 'kind', s.kind, 'match', s.match))")))
-    around = f"substring(text, greatest(b.start - {REACH}, 0) + 1, least(b.start, {REACH}) + b.end - b.start + {REACH})"
-    found = stage(spans.select("key", "text_key", "base", F.expr(
-        f"transform(base, b -> named_struct('entity', lower(b.match), 'at', greatest(b.start - {REACH}, 0), 'start', b.start, 'end', b.end, 'around', {around}))").alias("places")))
-    near = (found.select("key", "text_key", F.inline("places")).select("*", F.explode(located("around", _WORD)).alias("w"))
-            .select("key", "text_key", "entity", F.lower("w.match").alias("word"),
-                    (F.col("at") + F.col("w.start")).alias("from"), (F.col("at") + F.col("w.start") + F.length("w.match")).alias("to"), "start", "end")
-            .where("`to` <= start or `from` >= `end`"))
-    near = stage(near)
-    terms = (near.join(_revealing(near, rows, "text"), ["entity", "word"])
-             .groupBy("key", "text_key").agg(F.array_sort(F.collect_set(F.struct(F.col("from").alias("start"), F.col("to").alias("end"), "kind"))).alias("revealing")))
-    terms = stage(terms).withColumnsRenamed({"key": "k", "text_key": "t"})
-    return (found.join(terms, (F.col("key").eqNullSafe(F.col("k"))) & (F.col("text_key") == F.col("t")), "left")
+    found = stage(spans.select("key", "text_key", "base", F.when(F.size("base") > 0, _small("text")).alias("small")))
+    named = stage(found.where("small is not null").groupBy("text_key").agg(F.first("small").alias("small"), F.first("base").alias("base"))
+                  .withColumn("entities", F.expr("array_distinct(transform(base, b -> lower(b.match)))")))
+    marks = _revealing(named, rows.select(_small("text").alias("small")))
+    places = named.select("text_key", F.inline(located("small", _WORD))).withColumnRenamed("match", "word").join(marks, ["text_key", "word"])
+    terms = (places.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.length("word")).alias("end"), "kind"))).alias("words"))
+             .join(named.select("text_key", "base"), "text_key")
+             .select(F.col("text_key").alias("t"), F.expr("filter(words, w -> not exists(base, b -> b.start < w.end and w.start < b.end))").alias("revealing")))
+    terms = stage(terms)
+    return (found.join(terms, F.col("text_key") == F.col("t"), "left")
             .select(F.col("key").alias(key), "text_key", "base", F.coalesce("revealing", F.expr("cast(array() as array<struct<start:int,end:int,kind:string>>)")).alias("revealing")))
 
 

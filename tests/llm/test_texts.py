@@ -82,6 +82,13 @@ def test_a_name_beside_an_address_that_is_mentioned_once_is_revealed(spark):
     assert all(rows[i] == texts[i] for i in range(1, 61))
 
 
+def test_a_revealing_word_goes_from_the_whole_text(spark):
+    # Made up: the name and the address, which stand far apart in a letter.
+    letter = "Dear Zanzibarette, " + "note asks at today " * 30 + "and zanzibarette asks jo@made-up.example today"
+    rows = {r.doc_id: r.text for r in private_data.sanitised(documents(spark, [letter] + [f"dear note and asks at today {i}" for i in range(60)])).collect()}
+    assert "anzibarette" not in rows[0] and rows[0].startswith("Dear ") and rows[0].endswith(" asks [email] today")
+
+
 def test_a_passage_stays_only_where_it_comes_first(spark):
     texts = ["Some start here. " + PASSAGE + "An end.", "Another start of it " + PASSAGE + "Other end.", None, "", "Short text.", PASSAGE]
     rows = {r.doc_id: r for r in passages.without_repeats(documents(spark, texts), removed="gone").collect()}
