@@ -79,14 +79,14 @@ def _small(text: str) -> Column:
     return F.lower(F.replace(F.col(text), F.lit("İ"), F.lit("i")))
 
 
-def _revealing(named: DataFrame, df: DataFrame) -> DataFrame:
+def _revealing(named: DataFrame, texts: DataFrame, rows: float) -> DataFrame:
     """``(text_key, word, kind)`` of the words in each text that reveal one of its addresses or numbers by more than the thresholds.
 
-    ``named`` has the texts with addresses, each once, with their ``entities``.
+    ``named`` has the texts with addresses, with their ``entities``, and ``texts`` all ``rows`` of them.  Both hold
+    copies once, so that all counts are of different texts.
     """
     words = F.array_distinct(F.split("small", r"[^\p{L}\p{N}]+"))
-    rows = float(df.count())
-    used = df.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    used = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
     entities = named.select("text_key", F.explode("entities").alias("entity"))
     # Those of one text only share all their counts, so one stands for them.
     entities = (entities.join(entities.groupBy("entity").agg(F.count("*").alias("with_entity")), "entity")
@@ -119,7 +119,8 @@ def personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     found = stage(spans.select("key", "text_key", "base", F.when(F.size("base") > 0, _small("text")).alias("small")))
     named = stage(found.where("small is not null").groupBy("text_key").agg(F.first("small").alias("small"), F.first("base").alias("base"))
                   .withColumn("entities", F.expr("array_distinct(transform(base, b -> lower(b.match)))")))
-    marks = _revealing(named, rows.select(_small("text").alias("small")))
+    texts = rows.select("text").distinct().select(_small("text").alias("small"))
+    marks = _revealing(named, texts, float(found.select("text_key").distinct().count()))
     places = named.select("text_key", F.inline(located("small", _WORD))).withColumnRenamed("match", "word").join(marks, ["text_key", "word"])
     terms = (places.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.length("word")).alias("end"), "kind"))).alias("words"))
              .join(named.select("text_key", "base"), "text_key")

@@ -89,6 +89,13 @@ def test_a_revealing_word_goes_from_the_whole_text(spark):
     assert "anzibarette" not in rows[0] and rows[0].startswith("Dear ") and rows[0].endswith(" asks [email] today")
 
 
+def test_copies_of_a_text_do_not_hide_a_revealing_word(spark):
+    # Made up: the name and the address.
+    texts = [f"note asks zanzibarette at jo@made-up.example today {i % 4}" for i in range(100)] + [f"note asks at today {i}" for i in range(100)]
+    found = private_data.personal_data(documents(spark, texts)).where("size(base) > 0").collect()
+    assert len(found) == 100 and all([(s.start, s.end) for s in r.revealing] == [(10, 22)] for r in found)
+
+
 def test_a_passage_stays_only_where_it_comes_first(spark):
     texts = ["Some start here. " + PASSAGE + "An end.", "Another start of it " + PASSAGE + "Other end.", None, "", "Short text.", PASSAGE]
     rows = {r.doc_id: r for r in passages.without_repeats(documents(spark, texts), removed="gone").collect()}
