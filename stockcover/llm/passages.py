@@ -3,7 +3,8 @@
 A run is hashed from every sentence on: it takes at least :data:`SENTENCES` of
 them and as many as :data:`WORDS` words need.  Sentences end at a line's end and
 at punctuation, commas included, so that a passage copied from the middle of a
-sentence soon lines up again.
+sentence soon lines up again.  Where no end comes for :data:`STRETCH` words, the
+words themselves tell where to cut, so that all copies are cut at the same places.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from stockcover.llm.words import mix, runs, span_hashes, word_spans
 
 SENTENCES = 2
 WORDS = 13
+STRETCH = 8
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?,;:"])
 # The last bytes of wide full stops, commas and the like.
 _WIDE_ENDS = ("。", "，", "！", "？", "、", "；", "：")
@@ -34,6 +36,18 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _cuts(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The word with the smallest hash in every :data:`STRETCH` consecutive words that have no sentence end."""
+    before = np.append(0, np.cumsum(ends))
+    first = np.flatnonzero(before[STRETCH:] == before[:-STRETCH])
+    least, at = words[first], first.copy()
+    for k in range(1, STRETCH):
+        less = words[first + k] < least
+        least[less] = words[first[less] + k]
+        at[less] = first[less] + k
+    return at
+
+
 def sentence_runs(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For every run: its text, its first word there, its number of words, and the hash of its words in order."""
     data, starts, lengths, bounds = word_spans(texts)
@@ -46,6 +60,8 @@ def sentence_runs(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np
         three = raw[np.maximum(last - 2, 0)].astype(np.int64) << 16 | raw[np.maximum(last - 1, 0)].astype(np.int64) << 8 | raw[last]
         ends |= np.isin(three, [int.from_bytes(mark.encode(), "big") for mark in _WIDE_ENDS])
     ends[bounds[1:][bounds[1:] > 0] - 1] = True
+    words = span_hashes(data, starts, lengths)
+    ends[_cuts(words, ends)] = True
     stops = np.flatnonzero(ends) + 1  # of each sentence
     begins = np.append(0, stops[:-1])
     # The first sentence end that is far enough on, both in sentences and in words.
@@ -56,7 +72,7 @@ def sentence_runs(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np
     fits = to <= bounds[text + 1]
     begins, text, to = begins[fits], text[fits], to[fits]
     # Words weigh by powers of an odd number; dividing by the first one's power makes a run's sum the same anywhere.
-    sums = np.append(np.uint64(0), np.cumsum(span_hashes(data, starts, lengths) * _powers(_BASE, len(starts)), dtype=np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(words * _powers(_BASE, len(starts)), dtype=np.uint64))
     hashes = mix((sums[to] - sums[begins]) * _powers(_INVERSE, len(starts))[begins])
     return text, begins - bounds[text], to - begins, hashes
 
@@ -90,8 +106,7 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", remo
 
     With ``removed``, a column of that name tells how many words went from each
     row.  Rows are never dropped; a text that is all repeats becomes empty, a
-    missing one stays missing.  Texts of fewer than two sentences or thirteen
-    words have no runs.  Rows that repeat a key are one document and are cut alike.
+    missing one stays missing.  Texts of fewer than thirteen words have no runs.  Rows that repeat a key are one document and are cut alike.
     """
     kind = df.schema[key].dataType.simpleString()
     found = df.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(_hashed, f"run long, key {kind}, at int, size int")

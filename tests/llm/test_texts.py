@@ -104,6 +104,15 @@ def test_a_passage_stays_only_where_it_comes_first(spark):
     assert rows[5].gone > 25 and passages.without_repeats(documents(spark, []).where("false")).count() == 0
 
 
+def test_a_passage_without_sentence_ends_is_found(spark):
+    rng = random.Random(7)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    shared = [words(60) for _ in range(40)]
+    texts = [f"{words(30)} {p} {words(30)}" for p in shared] + [f"{words(25)} {p} {words(25)}" for p in shared]
+    rows = {r.doc_id: r for r in passages.without_repeats(documents(spark, texts), removed="gone").collect()}
+    assert all(rows[i].text == texts[i] for i in range(40)) and all(30 <= rows[i].gone <= 60 for i in range(40, 80))
+
+
 def shingle_set(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
