@@ -83,8 +83,8 @@ def _hashed(batches):
         for part in runs(texts):
             text, at, size, hashes = sentence_runs(texts[part])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch.column(0).slice(part.start).take(pa.array(text)),
-                 pa.array(at.astype(np.int32)), pa.array(size.astype(np.int32))], names=["run", "key", "at", "size"])
+                [pa.array(hashes.view(np.int64)), *[batch.column(i).slice(part.start).take(pa.array(text)) for i in (0, 2)],
+                 pa.array(at.astype(np.int32)), pa.array(size.astype(np.int32))], names=["run", "key", "text_key", "at", "size"])
 
 
 def without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -106,14 +106,19 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", remo
 
     With ``removed``, a column of that name tells how many words went from each
     row.  Rows are never dropped; a text that is all repeats becomes empty, a
-    missing one stays missing.  Texts of fewer than thirteen words have no runs.  Rows that repeat a key are one document and are cut alike.
+    missing one stays missing.  Texts of fewer than thirteen words have no runs.  Rows that repeat both key and text are one document and are cut alike; a key
+    that is missing or stands for several texts does not mix them up.
     """
     kind = df.schema[key].dataType.simpleString()
-    found = df.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(_hashed, f"run long, key {kind}, at int, size int")
-    first = stage(found.groupBy("run").agg(F.min(F.struct("key", "at")).alias("first"), F.max(F.struct("key", "at")).alias("last"))
+    found = df.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key")).mapInArrow(
+        _hashed, f"run long, key {kind}, text_key long, at int, size int")
+    first = stage(found.groupBy("run").agg(F.min(F.struct("key", "text_key", "at")).alias("first"), F.max(F.struct("key", "text_key", "at")).alias("last"))
                   .where("first <> last").select("run", "first"))
-    again = found.join(first, "run").where("not (struct(key, at) <=> first)")
-    spans = stage(again.groupBy("key").agg(F.collect_list(F.struct("at", "size")).alias("_spans")).withColumnRenamed("key", "_key"))
+    # A run that overlaps its own first place, as in one word said many times, only goes from that place's end on.
+    again = found.join(first, "run").where("not (struct(key, text_key, at) <=> first)").withColumn("from", F.expr(
+        "if(key <=> first.key and text_key = first.text_key, greatest(at, first.at + size), at)"))
+    spans = stage(again.groupBy(F.col("key").alias("_key"), F.col("text_key").alias("_text_key"))
+                  .agg(F.collect_set(F.struct("from", F.expr("at + size - from").alias("size"))).alias("_spans")))
     rows = df.drop(removed) if removed else df
     schema = T.StructType([*rows.schema.fields, T.StructField(removed or "_removed", T.LongType())])
     place = rows.columns.index(text)
@@ -132,5 +137,5 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", remo
             columns[place] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=schema.names)
 
-    out = rows.join(spans, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key").mapInArrow(cut, schema)
+    out = rows.join(spans, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_text_key")), "left").drop("_key", "_text_key").mapInArrow(cut, schema)
     return out if removed else out.drop("_removed")

@@ -113,6 +113,19 @@ def test_a_passage_without_sentence_ends_is_found(spark):
     assert all(rows[i].text == texts[i] for i in range(40)) and all(30 <= rows[i].gone <= 60 for i in range(40, 80))
 
 
+def test_texts_that_share_a_key_or_have_none_are_cut_each_on_its_own(spark):
+    clean = " ".join(f"Word{i} stands here." for i in range(40))
+    for key in (None, 5):
+        rows = [(1, PASSAGE), (key, "A start. " + PASSAGE + "An end."), (key, clean)] if key else [(None, PASSAGE), (None, PASSAGE + "An end."), (None, clean)]
+        got = [r.text for r in passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+        assert clean in got and sum("sheep" in t for t in got) == 1
+
+
+def test_one_word_said_many_times_keeps_its_first_run(spark):
+    row = passages.without_repeats(documents(spark, ["ha " * 500]), removed="gone").first()
+    assert row.gone > 400 and row.text.count("ha") >= passages.WORDS
+
+
 def shingle_set(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
