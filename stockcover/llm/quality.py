@@ -144,12 +144,13 @@ def fit(rows: np.ndarray, labels: np.ndarray, cycles: int = 150, rate: float = 0
 def train(df: DataFrame, sample: int = 20_000, text: str = "text", label: str = "quality") -> AdditiveModel:
     """Fit the model on labelled rows of ``df``; rows without a label are left out.
 
-    At most about ``sample`` rows, drawn by hash of the text, are used, so that fitting costs the same for any corpus.
+    At most about ``sample`` rows, drawn at random, are used, so that fitting costs the same for any corpus.
+    Each row is drawn on its own, so that missing texts and copies have their share in the sample and no more.
     """
     rows = df.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label is not null")
     share = min(1.0, sample / max(1, rows.select("label").count()))
     if share < 1:
-        rows = rows.where(F.expr(f"pmod(xxhash64(text), 1000000) < {round(share * 1e6)}"))
+        rows = rows.where(F.rand(seed=1) < share)
 
     def run(batches):
         for batch in batches:

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from stockcover.llm import bpe, language_model, near_texts, packing, passages, private_data, quality
 
@@ -203,6 +204,16 @@ def test_quality_is_learned_for_texts_that_are_held_out(spark):
     assert quality.score(df, empty).where("score = 0.5").count() == len(rows)
 
 
+def test_missing_texts_and_copies_have_their_share_in_the_sample(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda rows, labels: seen.append(rows))
+    texts = F.expr("case when id % 4 = 0 then null when id % 4 = 1 then 'one copied text' else concat('text ', id) end")
+    quality.train(spark.range(8000).select(texts.alias("text"), F.lit(1).alias("quality")), sample=800)
+    empty = (seen[0] == 0).all(axis=1).sum()
+    copied = (seen[0][:, 0] == np.log(len("one copied text"))).sum()
+    assert 650 < len(seen[0]) < 950 and 130 < empty < 270 and 130 < copied < 270
+
+
 def test_digest_of_no_text_is_that_of_no_bytes(spark, ranks):
     row = bpe.encode(documents(spark, [None]), ranks).first()
     assert hashlib.sha256(row.ids).hexdigest() == hashlib.sha256(b"").hexdigest()
