@@ -13,6 +13,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockcover.llm.storage import stage
+
 BLOCK_TOKENS = 1 << 20
 
 
@@ -47,11 +49,14 @@ def token_counts(spark: SparkSession, folder: str, end_id: int, kind: str = "<u2
               .select("path", (F.col("block") * step).alias("start"), F.least(F.lit(step), F.col("length") - F.col("block") * step).alias("size")))
     found = blocks.repartition("path", "start").mapInArrow(
         _searched(end_id, kind, size), "file string, start long, stop long, ends array<long>")
-    # The scan: what the blocks before this one say about its first document.
+    found = stage(found)
+    # The scan: what the blocks before this one say about its first document.  It reads two numbers of each block.
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = found.select("*", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("number"),
-                           F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before) + 1, F.lit(0)).alias("began"),
-                           F.lead("start").over(Window.partitionBy("file").orderBy("start")).isNull().alias("last"))
+    blocks = found.select("file", "start", F.size("ends").alias("count"), F.try_element_at("ends", F.lit(-1)).alias("end")).select(
+        "file", "start", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("number"),
+        F.coalesce(F.max("end").over(before) + 1, F.lit(0)).alias("began"),
+        F.lead("start").over(Window.partitionBy("file").orderBy("start")).isNull().alias("last"))
+    scanned = found.join(blocks, ["file", "start"])
     stops = F.expr("""if(last and coalesce(try_element_at(ends, -1), began - 1) + 1 < stop, concat(ends, array(stop)), ends)""")
     return (scanned.withColumn("stops", stops)
             .select("file", "number", "began", "stops", F.posexplode("stops").alias("at", "stop"))

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stockcover.llm import components, near_vectors, token_files, top_vectors
 
@@ -63,3 +64,16 @@ def test_token_files_are_counted_across_blocks(spark, tmp_path):
         expected += [(name, k, a, b - a) for k, (a, b) in enumerate(zip([0, *(e + 1 for e in ends)], stops))]
     got = token_files.token_counts(spark, str(tmp_path), end_id=5, block_tokens=7).collect()
     assert sorted((int(r.file[-8]), r.document, r.start, r.n_tokens) for r in got) == expected
+
+
+def test_one_large_token_file_is_counted_by_many_tasks(spark, tmp_path):
+    np.tile(np.array([1, 5], dtype="<u2"), 20_000).tofile(tmp_path / "0.tokens")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = token_files.token_counts(spark, str(tmp_path), end_id=5, block_tokens=1000)
+        tasks = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(tasks) == 20_000 and len(tasks) > 3
