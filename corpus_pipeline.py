@@ -42,8 +42,8 @@ def anonymous_documents(spark: SparkSession, documents: DataFrame, tables_dir: s
 
 
 def training_sequences(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Give every document its place in the training sequences."""
-    return packing.pack(documents, jobs.SEQUENCE_COSTS)
+    """Give every document its place in the training sequences, with the bytes of its text that stand there."""
+    return packing.pack(documents, jobs.SEQUENCE_COSTS, content="cast(text as binary)")
 
 
 STAGES = [

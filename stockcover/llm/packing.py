@@ -52,7 +52,8 @@ def best_fit(lengths: list[int], costs: Mapping[int, float]) -> tuple[list[int],
     return (best[1], best[2]) if best else ([], [])
 
 
-def pack(df: DataFrame, costs: Mapping[int, float], key: str = "doc_id", length: str = "octet_length(text)") -> DataFrame:
+def pack(df: DataFrame, costs: Mapping[int, float], key: str = "doc_id", length: str = "octet_length(text)",
+         content: str | None = None) -> DataFrame:
     """``(key, piece, start, length, sequence, capacity, position)``: where each part of each row goes.
 
     ``length`` is an SQL expression for a row's tokens; by default they are the
@@ -63,11 +64,18 @@ def pack(df: DataFrame, costs: Mapping[int, float], key: str = "doc_id", length:
     without tokens (missing or empty text) have piece 0 of length 0 in no
     sequence.  Rows that repeat a key are packed each on their own.  Sequences
     are filled within groups of some thousand pieces, drawn by hash, so that any
-    number of rows can be packed side by side.
+    number of rows can be packed side by side.  With ``content``, an SQL expression
+    for a row's tokens as binary of one byte each, a column ``content`` has those of each piece.
     """
     longest = max(costs)
-    pieces = (df.select(F.col(key).alias("key"), F.coalesce(F.expr(length).cast("long"), F.lit(0)).alias("tokens"))
-              .withColumn("piece", F.explode(F.expr(f"sequence(0L, greatest(tokens - 1, 0L) div {longest})")))
+    extra = ["content"] if content else []
+    places = f"sequence(0L, greatest(tokens - 1, 0L) div {longest})"
+    # Each piece is cut out before the rows are dealt out, so that none carries its whole row along.
+    cut = F.expr(f"""inline(flatten(transform(array(whole), b -> transform({places}, i -> named_struct(
+        'piece', i, 'content', substring(b, int(i * {longest}) + 1, {longest}))))))""") if content else F.explode(F.expr(places)).alias("piece")
+    pieces = (df.select(F.col(key).alias("key"), F.coalesce(F.expr(length).cast("long"), F.lit(0)).alias("tokens"),
+                        *[F.expr(content).alias("whole") for _ in extra])
+              .select("key", "tokens", cut)
               .withColumn("start", F.col("piece") * longest)
               .withColumn("length", F.least(F.col("tokens") - F.col("start"), F.lit(longest)))
               .drop("tokens"))
@@ -86,12 +94,12 @@ def pack(df: DataFrame, costs: Mapping[int, float], key: str = "doc_id", length:
         position = np.empty_like(ends)
         position[order] = ends - lengths[order] - before
         names = [f"{group[0].as_py()}-{b}" for b in bins.tolist()]
-        return (rows.select(["key", "piece", "start", "length"]).append_column("sequence", pa.array(names, pa.string()))
+        return (rows.select(["key", "piece", "start", "length", *extra]).append_column("sequence", pa.array(names, pa.string()))
                 .append_column("capacity", pa.array(np.array(sizes, dtype=np.int64)[bins])).append_column("position", pa.array(position)))
 
     kind = df.schema[key].dataType.simpleString()
     packed = (rest.withColumn("shard", F.expr(f"pmod(xxhash64(key, piece, length), {shards})")).groupBy("shard")
-              .applyInArrow(run, f"key {kind}, piece long, start long, length long, sequence string, capacity long, position long"))
+              .applyInArrow(run, f"key {kind}, piece long, start long, length long, {'content binary, ' if content else ''}sequence string, capacity long, position long"))
     whole = pieces.where((F.col("length") == longest) | (F.col("length") == 0)).select(
         "*", F.expr("if(length > 0, concat_ws('-', 'whole', coalesce(string(key), 'null'), piece), null)").alias("sequence"),
         F.expr("if(length > 0, length, null)").alias("capacity"), F.lit(0).cast("long").alias("position"))

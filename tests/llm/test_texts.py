@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockcover.llm import bpe, language_model, near_texts, packing, passages, private_data, quality
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -190,6 +191,17 @@ def test_packing_keeps_every_token_once_and_fills_sequences(spark):
     assert sum(map(len, filter(None, texts))) > 0.95 * sum(c for _, c in by_sequence)
 
 
+def test_sequences_can_be_built_from_the_packed_pieces(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [" ".join(f"é{rng.randrange(10**6)}" for _ in range(n)) for n in (3, 50, 4000, 9000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, ""])] + [(1, texts[0])], "doc_id long, text string")
+    rows = corpus_pipeline.training_sequences(spark, df, str(tmp_path)).collect()
+    assert all(len(r.content or b"") == r.length for r in rows)
+    for i in (0, 2, 3):
+        assert b"".join(r.content for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)).decode() == texts[i]
+    assert {r.content.decode() for r in rows if r.doc_id == 1} == {texts[0], texts[1]}
+
+
 def test_quality_is_learned_for_texts_that_are_held_out(spark):
     random.seed(6)
     words = ["river", "stone", "light", "under", "morning", "field", "paper", "quiet", "Harbour", "seven"]
