@@ -1,81 +1,50 @@
 """Positions in a global or per-group order, without sending everything to one task.
 
-``row_number()`` over an unpartitioned window runs in a single task.  Here the
-key range is cut into buckets at boundaries taken from a bounded random sample
-of the keys; each bucket is numbered by its own task, and a running count over
-the bucket sizes (one row per bucket) shifts every bucket to its global offset.
+``row_number()`` over an unpartitioned window runs in a single task.  Here Spark
+deals the rows out by ranges of the order key, each task numbers its own range,
+and a running count over the ranges' sizes (one row per range) shifts every
+range to its global offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcover.operators.scan import running_totals
-from stockcover.session import materialize as stage
-
-SAMPLE_PER_BUCKET = 64
-ROWS_PER_BUCKET = 1_000_000
+from stockcover.session import materialize
 
 
-def key_boundaries(df: DataFrame, key: str, buckets: int | None = None, seed: int = 17) -> list:
-    """Sorted key values cutting the key range into similar-sized buckets, by default of about a million rows.
+def dealt_by_range(df: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """``df`` sorted by ``order`` over many tasks, with the number of each row's range and its place inside it.
 
-    Only a sample of about ``2 * SAMPLE_PER_BUCKET`` keys a bucket reaches the driver.
+    The rows are written once to the shared checkpoint folder, so their numbers
+    stay the same whatever is read from them later, and however often.
     """
-    total = df.count()
-    buckets = buckets or max(8, -(-total // ROWS_PER_BUCKET))
-    if total == 0 or buckets == 1:
-        return []
-    want = buckets * SAMPLE_PER_BUCKET
-    fraction = min(1.0, 2.0 * want / total)
-    sample = (df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed).collect())
-    values = sorted(r[0] for r in sample)
-    if not values:
-        return []
-    step = len(values) / buckets
-    cuts = sorted({values[int(i * step)] for i in range(1, buckets) if int(i * step) < len(values)})
-    return cuts
-
-
-def _literal(value) -> Column:
-    """A literal for a sampled key; struct keys (rows) become struct literals with the same field names."""
-    if isinstance(value, Row):
-        return F.struct(*[F.lit(v).alias(name) for name, v in value.asDict().items()])
-    return F.lit(value)
-
-
-def bucket_by_boundaries(key: Column, cuts: list) -> Column:
-    """Index of the bucket a key falls in: the number of boundaries below it (NULL keys in bucket 0)."""
-    if not cuts:
-        return F.lit(0)
-    terms = [F.when(key > _literal(c), 1).otherwise(0) for c in cuts]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    place = F.monotonically_increasing_id()
+    return materialize(dealt.sortWithinPartitions(*order).select(
+        "*", F.shiftright(place, 33).cast("int").alias("_range"), place.bitwiseAND((1 << 33) - 1).alias("_place")))
 
 
-def positions(df: DataFrame, key: str, name: str = "pos", group: list[str] | None = None,
-              buckets: int | None = None, zero_based: bool = False, materialize: bool = False) -> DataFrame:
-    """Add ``name``: the row's position in ascending ``key`` order, over all rows or per ``group``.
+def positions(df: DataFrame, order: str | Sequence[str], name: str = "pos", group: Sequence[str] = (),
+              ranges: int | None = None, zero_based: bool = False) -> DataFrame:
+    """Add ``name``: the row's position in ascending ``order``, over all rows or per ``group``.
 
-    ``key`` should be unique within a group; ties get distinct positions in an
-    unspecified order.  The input is read four times (count, sample, bucket
-    sizes, rows); with ``materialize`` it is first written once to the shared
-    checkpoint folder, so a costly input (a computed coverage table) is
-    computed once instead of four times.  A plain table scan is cheaper to
-    read again than to copy.
+    ``order`` is one or more columns; NULLs come first.  It should be unique
+    within a group: ties get distinct positions in an unspecified order.  The
+    position is a long over all rows and an int inside a group.
     """
-    group = list(group or [])
-    if materialize:
-        df = stage(df)
-    cuts = key_boundaries(df, key, buckets)
-    work = df
-    if not group:
-        work = work.withColumn("_all", F.lit(0))
-    g = group or ["_all"]
-    out = running_totals(work, g, [F.col(key).asc_nulls_first()], bucket_by_boundaries(F.col(key), cuts), position=name)
+    dealt = dealt_by_range(df, [order] if isinstance(order, str) else list(order), ranges)
+    if group:
+        out = running_totals(dealt, group, ["_place"], F.col("_range"), position=name)
+    else:
+        before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        starts = dealt.groupBy("_range").agg(F.count("*").alias("_rows")).select(
+            "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+        out = dealt.join(starts, "_range").withColumn(name, F.col("_before") + F.col("_place") + 1).drop("_before")
     if zero_based:
         out = out.withColumn(name, F.col(name) - 1)
-    return out.drop("_all") if not group else out
+    return out.drop("_range", "_place")

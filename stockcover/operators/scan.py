@@ -10,9 +10,9 @@ large share of all rows.  These operators therefore work in two levels:
 2. Per (group, chunk) the totals are aggregated (a map-side partial
    aggregate), and a running total over the chunks of each group gives every
    chunk the sum of all earlier chunks.  This table has one row per chunk.
-3. The rows are joined to their chunk offset and the running value inside the
-   chunk is computed with a window partitioned by (group, chunk).  Join and
-   window use the same key, so the rows are shuffled once.
+3. The running value inside a chunk is computed with a window partitioned by
+   (group, chunk), and the chunk's offset is joined to it.  Window and join use
+   the same key, so the rows are shuffled once and sorted once.
 
 The result equals the one-level window exactly, including SQL's NULL rules:
 a running sum stays NULL until its first non-NULL input.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 # Group and chunk as one struct.  It is never NULL itself and NULL fields equal each other in it, so rows
-# that the join has dealt out by it already lie where the window needs them.
+# that the window has dealt out by it already lie where the join needs them.
 KEY = "_group_chunk"
 
 
@@ -75,22 +75,24 @@ def running_totals(
         offset_cols.append(F.coalesce(F.sum("_t__rows").over(earlier), F.lit(0)).alias(_prefix("_rows")))
     offsets = totals.select(F.struct(*group, CHUNK).alias(KEY), *offset_cols)
 
-    joined = base.join(offsets, KEY)
-    inside = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # The window comes before the join: it leaves the rows dealt out and sorted by the key that the join needs.
+    up_to_here = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before_here = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = [F.sum(f"_v_{n}").over(up_to_here).alias(f"_in_{n}") for n in sums]
+    inside += [F.max(f"_v_{n}").over(up_to_here).alias(f"_in_{n}") for n in maxes]
+    inside += [F.max(f"_v_{n}").over(before_here).alias(f"_in_{n}") for n in maxes_before]
+    if position:
+        inside.append(F.row_number().over(Window.partitionBy(KEY).orderBy(*order)).alias("_in__rows"))
+    joined = base.select(*df.columns, KEY, *inside).join(offsets, KEY)
     out = []
     for name in sums:
-        within = F.sum(f"_v_{name}").over(inside)
-        before = F.col(_prefix(name))
+        within, before = F.col(f"_in_{name}"), F.col(_prefix(name))
         out.append(F.coalesce(before + within, within, before).alias(name))
-    for name in maxes:
-        out.append(F.greatest(F.col(_prefix(name)), F.max(f"_v_{name}").over(inside)).alias(name))
-    inside_before = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    for name in maxes_before:
-        out.append(F.greatest(F.col(_prefix(name)), F.max(f"_v_{name}").over(inside_before)).alias(name))
+    for name in all_maxes:
+        out.append(F.greatest(F.col(_prefix(name)), F.col(f"_in_{name}")).alias(name))
     if position:
-        out.append((F.col(_prefix("_rows")) + F.row_number().over(Window.partitionBy(KEY).orderBy(*order))).cast("int").alias(position))
-    keep = [c for c in df.columns]
-    return joined.select(*keep, *out)
+        out.append((F.col(_prefix("_rows")) + F.col("_in__rows")).cast("int").alias(position))
+    return joined.select(*df.columns, *out)
 
 
 def previous_values(

@@ -41,7 +41,7 @@ WINDOW_AFTER_DAYS = 364
 
 def with_lanes(coverage: DataFrame) -> DataFrame:
     """Add ``lane``: the material's 0-based position in ascending material order, over all materials."""
-    return positions(coverage, "material", name="lane", zero_based=True, materialize=True)
+    return positions(coverage, "material", name="lane", zero_based=True)
 
 
 def bands(coverage: DataFrame, as_of: str, layout=None, before_days: int = WINDOW_BEFORE_DAYS,
@@ -106,8 +106,7 @@ def compact_lanes(spans: DataFrame) -> DataFrame:
         d, min_to = first[0], first[1]
         still_busy = busy.where(F.col("row_end") >= F.lit(d)).agg(F.min("row_end")).first()[0]
         m = min_to if still_busy is None else min(min_to, still_busy)
-        batch = positions(remaining.where(F.col("span_from") <= F.lit(m)).withColumn(
-            "_key", F.struct("span_from", "material")), "_key", name="_rank")
+        batch = positions(remaining.where(F.col("span_from") <= F.lit(m)), ["span_from", "material"], name="_rank")
         free = positions(busy.where(F.col("row_end") < F.lit(d)).select("chart_row"), "chart_row", name="_rank")
         n_free = free.count()
         assigned = batch.join(free, "_rank", "left").select(

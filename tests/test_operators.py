@@ -43,6 +43,8 @@ def test_running_totals_deal_out_the_rows_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     # Three exchanges are of one row per chunk: its total, the running total and its offset.
     assert plan.count("Exchange hashpartitioning") == 4, plan
+    # Likewise two sorts are of one row per chunk; the window's sort of the rows also serves the join.
+    assert plan.count("Sort [") == 3, plan
 
 
 def test_maxes_before_equal_window_over_earlier_rows(spark):
@@ -63,11 +65,24 @@ def test_previous_values_equal_lag(spark):
         assert rows_of(got.select("g", "o", "prev_v", "has_prev")) == expected
 
 
+def test_position_plan_does_not_grow_with_the_rows(spark):
+    plans = [positions(spark.range(0, n), "id", ranges=ranges)._jdf.queryExecution().optimizedPlan().toString()
+             for n, ranges in ((10, 2), (200_000, 64))]
+    assert len({plan.count("\n") for plan in plans}) == 1 and "CASE WHEN" not in plans[1]
+
+
+def test_positions_with_ties_and_nulls(spark):
+    df = spark.createDataFrame([(None, 1), (2, 1), (2, 2), (None, 2), (1, 1)], "a int, b int")
+    got = {r.pos: (r.a, r.b) for r in positions(df, ["a", "b"], ranges=3).collect()}
+    assert got == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (2, 1), 5: (2, 2)}
+    assert positions(df.limit(0), "a").count() == 0
+
+
 def test_positions_are_a_permutation_in_key_order(spark):
     df = spark.range(0, 997).select((F.col("id") * 7919 % 997).alias("k"), (F.col("id") % 3).alias("grp"))
-    out = positions(df, "k", name="pos", buckets=7).collect()
+    out = positions(df, "k", name="pos", ranges=7).collect()
     assert sorted((r.k, r.pos) for r in out) == [(k, k + 1) for k in range(997)]
-    per = positions(df, "k", name="pos", group=["grp"], buckets=5, zero_based=True).collect()
+    per = positions(df, "k", name="pos", group=["grp"], ranges=5, zero_based=True).collect()
     for g in range(3):
         ks = sorted(r.k for r in per if r.grp == g)
         assert sorted((r.k, r.pos) for r in per if r.grp == g) == [(k, i) for i, k in enumerate(ks)]
