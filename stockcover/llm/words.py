@@ -41,12 +41,14 @@ def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return hashes
 
 
-def word_spans(texts: list[bytes | None]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(texts: list[bytes | None], small: bool = True) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """All texts joined by a space and in small letters, each word's start and length in that, and each text's bounds.
 
     Text ``i`` has the words ``bounds[i]:bounds[i + 1]``; a missing text counts as empty.
+    With ``small`` false the letters stay as they are.
     """
-    data = b" ".join(t or b"" for t in texts).lower() + b" " * 9
+    data = b" ".join(t or b"" for t in texts) + b" " * 9
+    data = data.lower() if small else data
     size = np.fromiter((len(t or b"") + 1 for t in texts), dtype=np.int64, count=len(texts))
     solid = ~_SPACE[np.frombuffer(data, dtype=np.uint8)]
     edges = np.flatnonzero(np.diff(solid, prepend=False))
