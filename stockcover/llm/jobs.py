@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcover.llm import bpe, language_model, near_texts, near_vectors as vectors, packing, passages, private_data, quality, top_vectors as search
+from stockcover.llm import bpe, language_model, near_texts, near_vectors as vectors, packed_ids, packing, passages, phrases, private_data, quality, top_vectors as search
 from stockcover.sources.tables import load
 
 
@@ -89,3 +89,17 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_model.fit(documents.where(~held_out).select("text"))
     return language_model.score(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.words).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def packed_token_ids(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's place and checksum in files of packed token ids, read back from them."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        definition = file.read()
+    files = packed_ids.write(load(spark, tables_dir, "documents"), definition, end_id=1)
+    return packed_ids.read(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return phrases.collocations(load(spark, tables_dir, "documents"), support=30, covered_percent=80, top=2000)

@@ -43,7 +43,7 @@ _IDS_AT_ONCE = 1 << 20
 def _packed(values: np.ndarray, width: int) -> np.ndarray:
     """The lowest ``width`` bits of each row's 64 values, side by side in ``width`` 64-bit words."""
     out = np.zeros((width, len(values)), dtype=np.uint64)
-    for i, column in enumerate(np.ascontiguousarray(values.T) & np.uint64((1 << width) - 1)):
+    for i, column in enumerate(np.ascontiguousarray(values.T) & np.uint64((1 << width) - 1) if width else ()):
         word, shift = divmod(i * width, 64)
         out[word] |= column << np.uint64(shift)
         if shift + width > 64:
@@ -79,7 +79,7 @@ def pack_blocks(ids: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, n
     exceptions = np.zeros(len(full), dtype="<u2")
     for width in np.unique(widths).tolist():
         own = np.flatnonzero(widths == width)
-        packed = _packed(rest[own].reshape(-1, 64), width).reshape(len(own), -1)
+        packed = _packed(rest[own].reshape(-1, 64), width).reshape(len(own), BLOCK // 64 * width)
         row, place = np.nonzero(rest[own] >> np.uint64(width))
         values = rest[own[row], place].astype("<u4")
         ends = np.searchsorted(row, np.arange(len(own) + 1))
@@ -182,7 +182,10 @@ class WordIds:
         return np.insert(ids, ends[bounds[1:]], end_id), ends[bounds[1:]] + np.arange(1, len(texts) + 1)
 
 
-_loaded = lru_cache(1)(WordIds)
+@lru_cache(1)
+def _loaded(definition: bytes) -> WordIds:
+    """The tokenizer of this worker, kept with its words from task to task."""
+    return WordIds(definition)
 
 
 def _write(batches: Iterator[pa.RecordBatch], words: WordIds, end_id: int, uri: str) -> tuple[int, int]:
@@ -243,7 +246,7 @@ def write(df: DataFrame, definition: bytes, end_id: int, folder: str | None = No
 
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     rows = rows.repartitionByRange("key", "text_key").sortWithinPartitions("key", "text_key").select("key", "text")
-    return stage(rows.mapInArrow(run, "file string, part int, documents long, ids long"))
+    return stage(rows.mapInArrow(run, "file string, part long, documents long, ids long"))
 
 
 def read(files: DataFrame, key: str = "doc_id") -> DataFrame:
