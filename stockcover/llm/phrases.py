@@ -2,10 +2,11 @@
 
 The texts are mined by partitioning.  They form a few shards; a phrase that
 reaches the support over all texts must reach that shard's part of it in at
-least one shard.  So each shard is mined completely at the lowered support, the
+least one shard.  So each shard is mined completely at the lowered support,
+first for pairs of words and then for longer phrases of frequent pairs.  The
 phrases frequent in any shard are put together, and these candidates alone are
-counted over all texts.  The first pass counts hashes, and a bit table of fixed
-size carries its findings to the second, which counts the words themselves: a
+counted over all texts.  Mining counts hashes, and a bit table of fixed size
+carries its findings to the last pass, which counts the words themselves: a
 phrase let through by chance is counted like any other and fails the support.
 """
 
@@ -29,7 +30,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _CUT, _SPACE = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 _CUT[list(b".,;:!?\n\x0b\x0c\r")] = True
 _SPACE[list(b" \t")] = True
-_RUN_BYTES = 12_000_000
+_RUN_BYTES = 4_000_000
 
 
 def _owners(texts: list[bytes], starts: np.ndarray) -> np.ndarray:
@@ -37,26 +38,27 @@ def _owners(texts: list[bytes], starts: np.ndarray) -> np.ndarray:
     return np.searchsorted(np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))), starts, side="right")
 
 
-def _spans(texts: list[bytes], langs: list[bytes]) -> tuple[bytes, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-    """The joined small letters of all texts, the text of each word, and per length the hashes, starts and ends of its phrases."""
+def _words(texts: list[bytes], langs: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """The joined small letters of all texts, the words' starts and ends, and for each length its phrases' hashes and first words."""
     data = (b"\n".join(texts) + b"\n" * 9).lower()
     chars = np.frombuffer(data, dtype=np.uint8)
     cuts = _CUT[chars]
     edges = np.flatnonzero(np.diff(~(cuts | _SPACE[chars]), prepend=False))
     starts, ends = edges[0::2], edges[1::2]
     piece = np.searchsorted(np.flatnonzero(cuts), starts)
-    owner = _owners(texts, starts)
-    names = b"".join(langs) + b" " * 8
     lengths = np.fromiter(map(len, langs), np.int64, len(langs))
-    lang = span_hashes(names, np.cumsum(lengths) - lengths, lengths)
+    lang = span_hashes(b"".join(langs) + b" " * 8, np.cumsum(lengths) - lengths, lengths)
     words = span_hashes(data, starts, ends - starts)
-    hashes, out = mix(words ^ lang[owner]), []
-    for k in range(LONGEST):
-        if k:
-            hashes = mix(hashes[:-1] * _ODD + words[k:])
-        whole = np.flatnonzero(piece[: len(hashes)] == piece[k:]) if len(hashes) else np.zeros(0, np.int64)
-        out.append((hashes[whole], starts[whole], ends[whole + k]))
-    return data, owner, out
+
+    def phrases() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        hashes = mix(words ^ lang[_owners(texts, starts)])
+        for k in range(min(LONGEST, len(words))):
+            if k:
+                hashes = mix(hashes[:-1] * _ODD + words[k:])
+            whole = np.flatnonzero(piece[: len(hashes)] == piece[k:])
+            yield hashes[whole], whole
+
+    return data, starts, ends, phrases()
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[bytes]]]:
@@ -74,17 +76,29 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], lis
         yield langs, texts
 
 
-def _frequent_in_a_shard(rows: DataFrame, support: int) -> DataFrame:
-    """Hashes of all phrases that reach their part of the support in one of the shards."""
+def _frequent_in_a_shard(rows: DataFrame, support: int, pairs: bytes | None = None) -> DataFrame:
+    """Hashes of the phrases that reach their part of the support in one of the shards.
+
+    Without ``pairs`` these are words and pairs of words; with the table of
+    frequent pairs, they are the longer phrases made of such pairs alone.
+    """
+    shared = pairs and rows.sparkSession.sparkContext.broadcast(pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
         for langs, texts in _texts(batches):
-            _, _, phrases = _spans(texts, langs)
-            for own, _, _ in phrases:
+            _, starts, _, phrases = _words(texts, langs)
+            frequent = np.zeros(len(starts) + LONGEST, dtype=bool)
+            for k, (own, first) in enumerate(phrases, 1):
+                if shared and k == 2:
+                    frequent[first[_known(np.frombuffer(shared.value, dtype=np.uint64), own)]] = True
+                if (k > 2) != bool(shared):
+                    continue
+                if shared:
+                    own = own[np.logical_and.reduce([frequent[first + i] for i in range(k - 1)])]
                 hashes, counts = np.unique(own, return_counts=True)
-                for at in range(0, len(hashes), 1 << 18):
-                    part = slice(at, at + (1 << 18))
+                for at in range(0, len(hashes), 1 << 16):
+                    part = slice(at, at + (1 << 16))
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes[part]), shard, np.int8)), pa.array(hashes[part].view(np.int64)),
                                                       pa.array(counts[part].astype(np.int32))], names=["shard", "hash", "n"])
 
@@ -117,15 +131,15 @@ def _counted(rows: DataFrame, table: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(shared.value, dtype=np.uint64)
         for langs, texts in _texts(batches):
-            data, owner, phrases = _spans(texts, langs)
-            words = np.bincount(owner, minlength=len(texts))
+            data, starts, ends, phrases = _words(texts, langs)
+            words = np.bincount(_owners(texts, starts), minlength=len(texts))
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.binary()), pa.array([b""] * len(langs), pa.binary()), pa.array(words)],
                                              names=["lang", "phrase", "f"])
-            for hashes, starts, ends in phrases:
+            for k, (hashes, words) in enumerate(phrases):
                 own = np.flatnonzero(_known(bits, hashes))
                 _, first, counts = np.unique(hashes[own], return_index=True, return_counts=True)
-                first = own[first]
-                spans = zip(starts[first].tolist(), ends[first].tolist())
+                first = words[own[first]]
+                spans = zip(starts[first].tolist(), ends[first + k].tolist())
                 text_of = _owners(texts, starts[first]).tolist()
                 yield pa.RecordBatch.from_arrays([pa.array([langs[i] for i in text_of], pa.binary()),
                                                   pa.array([b" ".join(data[a:b].split()) for a, b in spans], pa.binary()), pa.array(counts)],
@@ -149,7 +163,9 @@ def collocations(df: DataFrame, support: int = 30, covered_percent: int = 80, to
     read, and an empty table gives no rows.
     """
     rows = df.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    counts = stage(_counted(rows, _bit_table(_frequent_in_a_shard(rows, support))).where((F.col("f") >= support) | (F.col("phrase") == "")))
+    short = _bit_table(_frequent_in_a_shard(rows, support))
+    table = np.frombuffer(short, np.int64) | np.frombuffer(_bit_table(_frequent_in_a_shard(rows, support, short)), np.int64)
+    counts = stage(_counted(rows, table.tobytes()).where((F.col("f") >= support) | (F.col("phrase") == "")))
     phrases = counts.where("phrase <> ''")
     words = F.split("phrase", " ")
     longer = phrases.withColumn("words", words).where(F.size("words") > 1)
