@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockcover import rules
 from stockcover.functions.schema import conform
 from stockcover.plans.kept import counted_rows, kept_rows
+from stockcover.plans.pegging import pegged
 from stockcover.plans.scope import in_scenario
 from stockcover.sources.tables import load
 
@@ -129,3 +130,10 @@ def demand_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("pos"), F.lit(0)).alias("receipts"),
         F.count(F.lit(1)).alias("materials"))
     return conform(out, "category string, month date, requirements decimal(30,6), receipts decimal(30,6), materials bigint")
+
+
+def requirement_pegging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stock or receipt covers each requirement, and how many days late it comes."""
+    return conform(pegged(_dated(_ledger(spark, tables_dir))),
+                   "material string, requirement_row_ord bigint, supply_row_ord bigint, requirement_date date, "
+                   "supply_date date, pegged_qty decimal(30,6), days_late int")
