@@ -9,6 +9,7 @@ into NULL, so a blank text value survives the round trip only in a quoted export
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TSV_OPTIONS = {
@@ -24,8 +25,10 @@ TSV_OPTIONS = {
 }
 
 
-# A quoted export writes a blank text as "" and NULL as \N, so that they differ.
-QUOTED_OPTIONS = {k: v for k, v in TSV_OPTIONS.items() if k not in ("emptyValue", "quote", "escapeQuotes")} | {"nullValue": "\\N", "escape": '"'}
+# A quoted export writes a blank text as "" and NULL as an empty field, so that they differ.
+QUOTED_OPTIONS = {k: v for k, v in TSV_OPTIONS.items() if k not in ("emptyValue", "quote", "escapeQuotes")} | {"escape": '"'}
+# What a blank text is read as before it becomes blank again: Spark would else take it for an empty field.
+_BLANK = "\x00blank\x00"
 
 
 def write_tsv(df: DataFrame, path: str, partition_by: list[str] | None = None, quoted: bool = False) -> None:
@@ -37,5 +40,8 @@ def write_tsv(df: DataFrame, path: str, partition_by: list[str] | None = None, q
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str, quoted: bool = False) -> DataFrame:
-    """Read a tab-separated export with the given schema; empty fields come back NULL."""
-    return spark.read.schema(schema).options(**(QUOTED_OPTIONS if quoted else TSV_OPTIONS)).csv(path)
+    """Read a tab-separated export with the given schema; empty fields come back NULL, and quoted ones blank."""
+    if not quoted:
+        return spark.read.schema(schema).options(**TSV_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**QUOTED_OPTIONS, emptyValue=_BLANK).csv(path)
+    return rows.select(*[F.when(F.col(c) == _BLANK, "").otherwise(F.col(c)).alias(c) if kind == "string" else c for c, kind in rows.dtypes])

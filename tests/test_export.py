@@ -6,3 +6,5 @@ def test_quoted_export_tells_blank_text_from_null(spark, tmp_path):
     df = spark.createDataFrame(rows, "k string, v string, part string")
     write_tsv(df, str(tmp_path / "out"), partition_by=["part"], quoted=True)
     assert sorted(map(tuple, read_tsv(spark, str(tmp_path / "out"), df.schema, quoted=True).collect())) == rows
+    written = "".join(p.read_text() for p in sorted((tmp_path / "out").glob("*/*.csv")))
+    assert 'a\t""\n' in written and "b\t\n" in written and "\\N" not in written
