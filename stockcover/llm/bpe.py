@@ -32,8 +32,8 @@ FREE, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_BLANKS, AFTER_SPACE, ONE_MORE, TWO_M
 _WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _BLOCK = 256
 _NONE = 1 << 30
-_BATCH_CHARS = 2_000_000
-_CACHE_SLICES = 800_000
+_BATCH_CHARS = 1_000_000
+_CACHE_SLICES = 250_000
 # Longer slices are merged one by one with a heap, in time that grows with their length alone.
 _LONG_SLICE = 256
 
