@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcover import rules
 from stockcover.functions.schema import conform
+from stockcover.plans.daily_stock import moves_checked, requirements_hit
 from stockcover.plans.kept import counted_rows, kept_rows
 from stockcover.plans.pegging import pegged
 from stockcover.plans.scope import in_scenario
@@ -137,3 +138,26 @@ def requirement_pegging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(pegged(_dated(_ledger(spark, tables_dir))),
                    "material string, requirement_row_ord bigint, supply_row_ord bigint, requirement_date date, "
                    "supply_date date, pegged_qty decimal(30,6), days_late int")
+
+
+def _from(as_of: str, column: str):
+    """The date, or ``as_of`` for earlier ones: what is past due is taken as due now."""
+    return F.when(F.col(column).isNotNull(), F.greatest(F.col(column), _as_of(as_of)))
+
+
+def requirements_in_shortage(spark: SparkSession, tables_dir: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Requirements that fall into a shortage, with its start and the date on which stock recovers."""
+    rows = _dated(_ledger(spark, tables_dir)).where(in_scenario(1)).withColumn("day", _from(as_of, "mrp_date"))
+    return conform(requirements_hit(rows.select("row_ord", "material", "element", "description", "qty", "day")).withColumn("need_date", F.col("day")),
+                   "row_ord bigint, material string, element string, description string, qty decimal(20,6), need_date date, "
+                   "short_from date, recovery_date date, lowest_stock decimal(30,6), wait_days int")
+
+
+def reschedule_message_check(spark: SparkSession, tables_dir: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    """For each message to bring forward or postpone: stock on the new date, and the lowest stock with and without the move."""
+    rows = counted_rows(_ledger(spark, tables_dir)).where(in_scenario(1)).select(
+        "row_ord", "material", "exception_code", "qty", _from(as_of, "mrp_date").alias("old_date"), _from(as_of, "reschedule_date").alias("new_date"))
+    moves = rows.where(F.col("exception_code").isin(rules.PULL_IN_CODE, rules.PUSH_OUT_CODE))
+    return conform(moves_checked(rows.withColumnRenamed("old_date", "day"), moves),
+                   "row_ord bigint, material string, exception_code string, qty decimal(20,6), old_date date, new_date date, "
+                   "stock_on_new_date decimal(30,6), lowest_planned decimal(30,6), lowest_moved decimal(31,6)")
