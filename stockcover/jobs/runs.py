@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from stockcover.plans import runs
 from stockcover.plans.coverage import COVERAGE_DDL, coverage
 from stockcover.sources.store import replace_table, table_location
 from stockcover.sources.tables import load
+from stockcover.sources.versions import NewVersion, publish, published
 
 HISTORY_DDL = f"run_id bigint, run_date date, {COVERAGE_DDL}"
 
@@ -63,3 +65,40 @@ def coverage_history(spark: SparkSession, tables_dir: str, table: str | None = N
         load_run(spark, ledger, run.run_id, run.run_date, table)
     stored = spark.read.schema(f"run_date date, {COVERAGE_DDL}, run_id bigint").parquet(table_location(spark, table))
     return conform(stored, HISTORY_DDL)
+
+
+def _ledger_and_coverage(ledger: DataFrame, run_id: int) -> dict[str, DataFrame]:
+    own = runs.of_run(ledger, run_id)
+    return {name: df.withColumn("run_id", F.lit(run_id).cast("long")) for name, df in (("ledger", own), ("coverage", coverage(own)))}
+
+
+def publish_planning_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each planning run's ledger and coverage together, and show that a stop midway leaves the last pair readable.
+
+    The last run is first stopped between its two tables (stage ``stopped``) and
+    then published whole (``finished``).  Both stages hold what a reader finds:
+    the run, each material's ledger rows and its run-out dates.
+    """
+    name = f"published_runs/{uuid.uuid4().hex}"
+    ledger = load(spark, tables_dir, "run_ledger")
+    ddl = ("stage string, run_id bigint, material string, ledger_rows bigint, safety_stock date, purchase_req date, "
+           "incoming_po date, forecast_demand date, scheduled_production date")
+    found = spark.createDataFrame([], ddl)
+
+    def read(stage: str) -> DataFrame:
+        pair = published(spark, name, "ledger", "coverage")
+        if pair is None:
+            return found
+        counts = pair[0].groupBy("run_id", "material").agg(F.count("*").alias("ledger_rows"))
+        return found.union(conform(pair[1].join(counts, ["run_id", "material"]).withColumn("stage", F.lit(stage)), ddl))
+
+    ids = [r.run_id for r in load(spark, tables_dir, "planning_runs").orderBy("run_date", "run_id").collect()]
+    for run_id in ids[:-1]:
+        publish(spark, name, _ledger_and_coverage(ledger, run_id))
+    for run_id in ids[-1:]:
+        tables = _ledger_and_coverage(ledger, run_id)
+        NewVersion(spark, name).write("ledger", tables["ledger"])
+        found = read("stopped")
+        publish(spark, name, tables)
+        found = read("finished")
+    return found
