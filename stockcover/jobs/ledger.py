@@ -17,8 +17,9 @@ from stockcover.plans.report_ledger import build_ledger
 from stockcover.session import materialize
 from stockcover.sources.export import read_tsv, write_tsv
 from stockcover.sources.report import read_report_text
-from stockcover.sources.store import read_table, replace_table, snapshot_once, table_location
+from stockcover.sources.store import replace_table, snapshot_once, table_location
 from stockcover.sources.tables import load
+from stockcover.sources.versions import publish, published
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,9 +40,19 @@ def ledger_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
         .orderBy("pos")
 
 
+def stored_ledger(spark: SparkSession, table: str = "ledger") -> DataFrame:
+    """The ledger as last stored whole; a job lost while storing the next one changes nothing here."""
+    return published(spark, table, "ledger")[0]
+
+
+def _store_ledger(spark: SparkSession, ledger: DataFrame, table: str) -> DataFrame:
+    publish(spark, table, {"ledger": conform(ledger, LEDGER_DDL)})
+    return stored_ledger(spark, table)
+
+
 def refresh_ledger_table(spark: SparkSession, tables_dir: str, table: str = "ledger") -> DataFrame:
     """Store the ledger, numbered per material, replacing whatever the table held before."""
-    return replace_table(spark, conform(sequence(_ledger(spark, tables_dir)), LEDGER_DDL), table)
+    return _store_ledger(spark, sequence(_ledger(spark, tables_dir)), table)
 
 
 MASTER_DDL = (
@@ -75,8 +86,8 @@ def upsert_report(spark: SparkSession, lines: DataFrame, table: str = "ledger")
     Reports can follow each other: each replaces only its own materials.  The
     same report again leaves the table as it is.
     """
-    merged = merge_report(read_table(spark, table), build_ledger(lines))
-    return replace_table(spark, conform(merged, LEDGER_DDL), table)
+    merged = merge_report(stored_ledger(spark, table), build_ledger(lines))
+    return _store_ledger(spark, merged, table)
 
 
 def replace_materials_from_report(spark: SparkSession, tables_dir: str, table: str = "merged_ledger") -> DataFrame:

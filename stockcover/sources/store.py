@@ -46,10 +46,6 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: l
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name))
-
-
 def snapshot_once(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as table ``name`` only if that table does not exist yet; return the table.
 

@@ -4,7 +4,6 @@ from comparing import assert_same, data_dir, rows_of
 from stockcover.jobs import ledger, sql_text
 from stockcover.plans.ledger import LEDGER_COLUMNS
 from stockcover.plans.report_ledger import build_ledger
-from stockcover.sources.store import read_table
 from stockcover.sources.tables import load
 
 QUERIES = [
@@ -48,10 +47,10 @@ def test_reports_are_merged_one_after_the_other(spark):
     reports = {m: lines.where(f"trim(get(split(line, '[|]'), 2)) = '{m}'") for m in (first, second)}
     ledger.refresh_ledger_table(spark, data_dir("sf0.01"), table="t_upsert")
     others = f"material not in ('{first}', '{second}')"
-    before = rows_of(read_table(spark, "t_upsert").where(others))
+    before = rows_of(ledger.stored_ledger(spark, "t_upsert").where(others))
     for report in reports.values():
         ledger.upsert_report(spark, report, table="t_upsert")
-    merged = read_table(spark, "t_upsert")
+    merged = ledger.stored_ledger(spark, "t_upsert")
     assert rows_of(merged.where(others)) == before
     for material, report in reports.items():
         assert rows_of(merged.where(f"material = '{material}'")) == rows_of(build_ledger(report).select(*LEDGER_COLUMNS))
