@@ -7,10 +7,14 @@ for each range of word hashes; workers map the files into memory and search them
 from __future__ import annotations
 
 import math
+import mmap
 import os
+import sys
 import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import Any
 from urllib.parse import urlparse
 
 import numpy as np
@@ -27,6 +31,9 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS_AT_ONCE = 1_500_000
 # Text bytes for each range of word hashes.
 _RANGE_BYTES = 4_000_000
+# A large model has more files than a process may hold open.  From Python 3.13 on a map needs no open file.
+_CLOSED = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+_MAPS = 50_000 if _CLOSED else 500
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +74,29 @@ def _dealt(ranges: np.ndarray, columns: list[np.ndarray], names: list[str]) -> p
     return pa.RecordBatch.from_arrays([pa.array(own), *parts], names=["range", *names])
 
 
-def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.column(name).to_pylist()), dtype=kind)
+def _gathered(batches: Iterable[pa.RecordBatch], names: list[str], key: Callable[..., np.ndarray]) -> list[np.ndarray]:
+    """The hashes and last the counts of a range's rows, one for each key, sorted by it.
+
+    Equal keys are summed as the rows come in, so that a range with a very common
+    word takes the space of its different keys, not of all rows about it.
+    """
+    held = [[np.empty(0, np.uint64) for _ in names] + [np.empty(0, np.int64)]]
+    waiting = merged = 0
+
+    def summed() -> list[np.ndarray]:
+        *hashes, n = [np.concatenate(column) for column in zip(*held)]
+        _, at, n = _summed(key(*hashes), n)
+        return [*[x[at] for x in hashes], n]
+
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = [np.frombuffer(batch.column(name)[i].as_py(), np.uint64) for name in names]
+            held.append([*row, np.frombuffer(batch.column("n")[i].as_py(), np.uint32).astype(np.int64)])
+            waiting += len(row[0])
+            if waiting > max(_PAIRS_AT_ONCE, merged):
+                held = [summed()]
+                waiting, merged = 0, len(held[0][0])
+    return summed()
 
 
 def _write(folder: str, own: int, **arrays: np.ndarray) -> None:
@@ -136,12 +164,17 @@ class Model:
         return own[:, 0], np.log10(high)
 
 
-@lru_cache(100_000)
+@lru_cache(_MAPS)
 def _mapped(folder: str, own: int, name: str) -> np.ndarray | None:
     path = f"{folder}/{own}-{name}.npy"
     if not os.path.exists(path):
         return None
-    return np.load(path, mmap_mode="r") if os.path.getsize(path) > 128 else np.load(path)
+    if os.path.getsize(path) <= 128:
+        return np.load(path)
+    with open(path, "rb") as file:
+        np.lib.format.read_magic(file)
+        shape, _, kind = np.lib.format.read_array_header_1_0(file)
+        return np.ndarray(shape, kind, mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **_CLOSED), file.tell())
 
 
 def fit(texts: DataFrame, folder: str | None = None) -> Model:
@@ -180,24 +213,29 @@ def fit(texts: DataFrame, folder: str | None = None) -> Model:
         if held:
             yield flush()
 
-    def store(key: tuple, rows: pa.Table) -> pa.Table:
+    def store(key: tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs that begin in one range, and how many different words stand before each second one."""
-        first, second, n = _joined(rows, "first", np.uint64), _joined(rows, "second", np.uint64), _joined(rows, "n", np.uint32)
-        keys, at, n = _summed(_pair_keys(first, second, bits), n.astype(np.int64))
-        first, second = first[at], second[at]
+        first, second, n = _gathered(batches, ["first", "second"], lambda a, b: _pair_keys(a, b, bits))
+        keys = _pair_keys(first, second, bits)
         words, _, *counts = _summed(first, n, *[(n == k).astype(np.int64) for k in (1, 2)], (n > 2).astype(np.int64))
         _write(path, key[0].as_py(), pairs=keys, pair_counts=n.astype(np.float32), words=words, word_counts=np.stack(counts, axis=1))
         seconds, _, before = _summed(second, np.ones(len(second), dtype=np.uint32))
-        out = pa.Table.from_batches([_dealt(_ranges(seconds, bits), [seconds, before.astype(np.uint32)], ["second", "n"])])
+        out = _dealt(_ranges(seconds, bits), [seconds, before.astype(np.uint32)], ["second", "n"])
         totals = [int(n.sum()), len(words), *[int((n == k).sum()) for k in range(1, 5)]]
-        return out.append_column("totals", pa.array([totals] + [[0] * 6] * (len(out) - 1), pa.list_(pa.int64())))
+        yield out.append_column("totals", pa.array([totals] + [[0] * 6] * (len(out) - 1), pa.list_(pa.int64())))
+
+    def follow(key: tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(6, dtype=np.int64)
+
+        def added() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                np.add(totals, np.array(batch.column("totals").to_pylist()).sum(axis=0), out=totals)
+                yield batch
 
-    def follow(key: tuple, rows: pa.Table) -> pa.Table:
-        words, _, n = _summed(_joined(rows, "second", np.uint64), _joined(rows, "n", np.uint32).astype(np.int64))
+        words, n = _gathered(added(), ["second"], lambda x: x)
         _write(path, key[0].as_py(), seconds=words, second_counts=n.astype(np.float32))
-        totals = np.array(rows.column("totals").to_pylist()).sum(axis=0)
         own = [int(n.sum()), *[int((n == k).sum()) for k in range(1, 5)], int((n > 2).sum())]
-        return pa.table({"totals": pa.array([[*totals.tolist(), *own]], pa.list_(pa.int64()))})
+        yield pa.RecordBatch.from_arrays([pa.array([[*totals.tolist(), *own]], pa.list_(pa.int64()))], names=["totals"])
 
     counted = (texts.mapInArrow(count, "range long, first binary, second binary, n binary")
                .groupBy("range").applyInArrow(store, "range long, second binary, n binary, totals array<long>")

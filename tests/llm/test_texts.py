@@ -8,6 +8,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -166,6 +167,27 @@ def test_model_probabilities_sum_to_one_and_counts_are_exact(spark):
     assert (row.n_tokens, row.n_known, model.words) == (4, 4, 15) and abs(row.base_score - expected) < 1e-9
 
 
+def test_a_model_of_many_files_keeps_none_of_them_open(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "_RANGE_BYTES", 64)
+    df = documents(spark, [f"the word{i} and the word{i + 1}" for i in range(400)])
+    model = language_model.fit(df.select("text"), str(tmp_path))
+    before = len(os.listdir("/proc/self/fd"))
+    counts, scores = model.score(language_model.tokens([f"the word{i}".encode() for i in range(400)])[0])
+    assert model.bits >= 7 and (counts > 0).all() and np.isfinite(scores).all()
+    assert len(os.listdir("/proc/self/fd")) < before + (20 if language_model._CLOSED else 520)
+
+
+def test_rows_of_a_range_are_summed_as_they_come(monkeypatch):
+    monkeypatch.setattr(language_model, "_PAIRS_AT_ONCE", 10)
+    largest = []
+    summed = language_model._summed
+    monkeypatch.setattr(language_model, "_summed", lambda keys, *counts: (largest.append(len(keys)), summed(keys, *counts))[1])
+    row = pa.RecordBatch.from_arrays([pa.array([np.arange(8, dtype=np.uint64).tobytes()]), pa.array([np.ones(8, dtype=np.uint32).tobytes()])],
+                                     names=["second", "n"])
+    words, n = language_model._gathered([row] * 100, ["second"], lambda x: x)
+    assert words.tolist() == list(range(8)) and n.tolist() == [100] * 8 and max(largest) <= 32
+
+
 def test_packing_keeps_every_token_once_and_fills_sequences(spark):
     random.seed(4)
     costs = {64: 64, 128: 130, 256: 270}
