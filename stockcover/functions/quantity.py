@@ -14,25 +14,15 @@ from pyspark.sql import functions as F
 
 QTY_TYPE = "decimal(20,6)"
 
-# Leading number: optional '+', digits with optional point and fraction or a
+# Leading number: optional '+', then as group 1 digits with optional point and fraction or a
 # point and fraction, then an optional exponent.
-LEADING_NUMBER = r"^\+?([0-9]+\.?[0-9]*|\.[0-9]+)([eE]\+?[0-9]+)?"
-
-
-def magnitude(field: Column) -> Column:
-    t = F.trim(F.translate(field, ",-", ""))
-    num = F.regexp_extract(t, LEADING_NUMBER, 0)
-    num = F.when(num == "", F.lit("0")).otherwise(num)
-    return num.try_cast(QTY_TYPE)
+LEADING_NUMBER = r"^\+?((?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE]\+?[0-9]+)?)"
 
 
 def signed_quantity(field: Column) -> Column:
     """Exact signed value of a report quantity field, as decimal(20,6)."""
     last = F.substring(field, -1, 1)
-    mag = magnitude(field)
-    return (
-        F.when(last == " ", mag)
-        .when(last == "-", -mag)
-        .otherwise(F.lit(None).cast(QTY_TYPE))
-        .cast(QTY_TYPE)
-    )
+    # The zero before the digits changes no number and stands for one where there are none.
+    sign = F.when(last == " ", "0").when(last == "-", "-0")
+    digits = F.regexp_extract(F.trim(F.translate(field, ",-", "")), LEADING_NUMBER, 1)
+    return F.concat(sign, digits).try_cast(QTY_TYPE)
