@@ -158,10 +158,17 @@ def unexpected_location_types(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ledger_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of ledger rows identical apart from their report position."""
+    """Groups of ledger rows identical apart from their report position.
+
+    Most rows have no equal.  Counting hashes of the rows finds those that may have one, and only
+    these are grouped by all their columns, so tasks hold hashes instead of whole rows.
+    """
     ledger = _ledger(spark, tables_dir)
     content = [c for c in ledger.columns if c != "row_ord"]
-    out = ledger.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"), F.min("row_ord").alias("first_row_ord")) \
+    hashed = ledger.withColumn("_hash", F.xxhash64(*content))
+    often = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    # The hashes found are few and go into a hash table; the rows pass by it unsorted.
+    out = hashed.join(often.hint("shuffle_hash"), "_hash", "left_semi").groupBy(*content).agg(F.count(F.lit(1)).alias("copies"), F.min("row_ord").alias("first_row_ord")) \
         .where("copies >= 2")
     return conform(out, "first_row_ord bigint, material string, element string, mrp_date date, qty decimal(20,6), copies bigint")
 
