@@ -6,11 +6,13 @@ scenario - so every scenario is handled by the same grouped logic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcover import rules
-from stockcover.operators.scan import bucket_of, running_totals
+from stockcover.operators.scan import KEY, bucket_of, running_totals
 from stockcover.plans.ledger import DEFAULT_CHUNK_WIDTH
 from stockcover.plans.scope import scenario_quantity, with_counted
 
@@ -88,16 +90,23 @@ def shortage_spells(long: DataFrame, threshold: str = rules.RUN_OUT_THRESHOLD,
         F.col("_next_ok.date").alias("recovery_date"))
 
 
-def lowest_points(balances: DataFrame) -> DataFrame:
-    """Per material and scenario with a non-NULL balance: the lowest balance, first seq and date reaching it."""
-    aggs = [
-        F.min(F.when(F.col(f"balance_{k}").isNotNull(), F.struct(F.col(f"balance_{k}").alias("b"), "seq", "mrp_date")))
-        .alias(f"low_{k}")
-        for k in rules.SCENARIOS
-    ]
-    per = balances.groupBy("material").agg(*aggs)
-    pairs = ", ".join(f"{k}, low_{k}" for k in rules.SCENARIOS)
-    return per.select("material", F.expr(f"stack({len(rules.SCENARIOS)}, {pairs}) AS (scenario, low)")) \
+def lowest_points(ledger: DataFrame, scenarios: Sequence[int] = tuple(rules.SCENARIOS),
+                  chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Per material and scenario with a non-NULL balance: the lowest balance, first seq and date reaching it.
+
+    The lowest points are taken per chunk of a material first, where the running
+    pass left its rows, so the rows are not sorted once more by material.
+    """
+    sums = {f"balance_{k}": scenario_quantity(k) for k in scenarios}
+    rows = with_counted(ledger).select("material", "row_ord", "mrp_date", "qty", "element", "counted")
+    balances = running_totals(rows, ["material"], ["row_ord"], bucket_of(F.col("row_ord"), chunk_width),
+                              sums=sums, position="seq", keep_key=True).where("counted")
+    lows = [F.min(F.when(F.col(f"balance_{k}").isNotNull(), F.struct(F.col(f"balance_{k}").cast("decimal(30,6)").alias("b"), "seq", "mrp_date")))
+            .alias(f"low_{k}") for k in scenarios]
+    chunks = balances.groupBy(KEY).agg(*lows)
+    per = chunks.groupBy(F.col(f"{KEY}.material").alias("material")).agg(*[F.min(f"low_{k}").alias(f"low_{k}") for k in scenarios])
+    pairs = ", ".join(f"{k}, low_{k}" for k in scenarios)
+    return per.select("material", F.expr(f"stack({len(scenarios)}, {pairs}) AS (scenario, low)")) \
         .where(F.col("low").isNotNull()) \
         .select("material", F.col("scenario").cast("int").alias("scenario"), F.col("low.b").alias("min_balance"),
                 F.col("low.seq").alias("at_seq"), F.col("low.mrp_date").alias("at_date"))
