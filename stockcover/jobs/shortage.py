@@ -45,7 +45,7 @@ def shortage_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_shortage_materials(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The materials with the deepest base-scenario shortfall, for escalation (a top-k report)."""
-    low = shortage.lowest_points(_ledger(spark, tables_dir)).where("scenario = 0")
+    low = shortage.lowest_points(_ledger(spark, tables_dir), scenarios=[0])
     short = low.where(shortage.is_short("min_balance"))
     ranked = short.orderBy(F.col("min_balance").asc(), F.col("material").asc()).limit(top)
     # At most ``top`` rows remain, so one ordered window over them is cheap.
