@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from stockcover import rules
 from stockcover.functions.schema import conform
-from stockcover.plans.coverage import horizon, run_outs
+from stockcover.plans.coverage import horizon
 from stockcover.plans.demand import DAYS_PER_WEEK, smoothed_level, weekly_demand
 from stockcover.plans.kept import kept_balances
-from stockcover.plans.scope import with_counted
-from stockcover.plans.shortage import long_balances, shortage_spells
+from stockcover.plans.scope import in_scope_type, with_counted
+from stockcover.plans.shortage import is_short, shortage_spells
+from stockcover.session import materialize
 from stockcover.sources.tables import load
 
 CATEGORICAL = ["element", "material_type", "location_kind"]
@@ -110,9 +111,13 @@ def demand_profiles(ledger: DataFrame, master: DataFrame, as_of: str = rules.DEF
                         (F.col("active") / F.col("weeks")).alias("active_week_share"))
     day = F.lit(as_of).cast("date")
     h = horizon(ledger)
-    cover = run_outs(ledger, with_profile=False).select(
-        "material", F.datediff(F.coalesce("run_out_0", h), day).cast("double").alias("days_covered"))
-    spells = shortage_spells(long_balances(kept_balances(ledger)).where("scenario = 0")) \
+    # Run-outs and spells read the same balances, which are computed once.
+    balances = materialize(kept_balances(ledger).select("material", F.lit(0).alias("scenario"), "seq", "mrp_date", F.col("balance_0").alias("balance")))
+    short_dates = balances.select("material", F.when(is_short(), F.col("mrp_date")).alias("date"))
+    planned = ledger.where(in_scope_type()).select("material", F.lit(None).cast("date").alias("date"))
+    cover = short_dates.unionByName(planned).groupBy("material").agg(F.min("date").alias("run_out")).select(
+        "material", F.datediff(F.coalesce("run_out", h), day).cast("double").alias("days_covered"))
+    spells = shortage_spells(balances) \
         .groupBy("material").agg(F.count(F.lit(1)).cast("double").alias("shortage_spells"))
     lead_times = master.select("material", F.col("lead_time_days").cast("double"))
     out = cover.join(stats, "material", "left").join(spells, "material", "left").join(lead_times, "material", "left")
@@ -122,7 +127,8 @@ def demand_profiles(ledger: DataFrame, master: DataFrame, as_of: str = rules.DEF
 def material_demand_clusters(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7,
                              as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
     """Segment materials by weekly demand, shortages and lead time with k-means on standardised features."""
-    profiles = demand_profiles(load(spark, tables_dir, "mrp_ledger"), load(spark, tables_dir, "material_master"), as_of)
+    # Scaling, clustering and the result each read the profiles.
+    profiles = materialize(demand_profiles(load(spark, tables_dir, "mrp_ledger"), load(spark, tables_dir, "material_master"), as_of))
     assembler = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=40)
