@@ -17,7 +17,7 @@ def _measured(documents: DataFrame) -> DataFrame:
 
 def good_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; it learns from the labelled ones."""
-    model = quality.train(jobs.labelled(documents, load(spark, tables_dir, "labels")))
+    model = quality.train(documents, jobs.known_labels(load(spark, tables_dir, "labels")))
     return quality.score(documents, model, column="_score").where("_score >= 0.5").drop("_score")
 
 

@@ -24,16 +24,15 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(load(spark, tables_dir, "documents"), SEQUENCE_COSTS)
 
 
-def labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a quality label, but for the third that is held out to measure the classifier."""
-    known = labels.where("pmod(crc32(string(doc_id)), 3) <> 1").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    return documents.select("doc_id", "text").join(known, "doc_id")
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One quality label for each document, but for the third that is held out to measure the classifier."""
+    return labels.where("pmod(crc32(string(doc_id)), 3) <> 1").select("doc_id", "quality").dropDuplicates(["doc_id"])
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score, by a model fitted on labelled documents that are not held out."""
     documents = load(spark, tables_dir, "documents")
-    model = quality.train(labelled(documents, load(spark, tables_dir, "labels")))
+    model = quality.train(documents, known_labels(load(spark, tables_dir, "labels")))
     return quality.score(documents.select("doc_id", "text"), model).select(
         "doc_id", F.expr("pmod(crc32(string(doc_id)), 3) = 1").alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

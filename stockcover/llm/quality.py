@@ -141,16 +141,22 @@ def fit(rows: np.ndarray, labels: np.ndarray, cycles: int = 150, rate: float = 0
     return model
 
 
-def train(df: DataFrame, sample: int = 20_000, text: str = "text", label: str = "quality") -> AdditiveModel:
+def train(df: DataFrame, labels: DataFrame | None = None, sample: int = 20_000, text: str = "text", label: str = "quality",
+          key: str = "doc_id") -> AdditiveModel:
     """Fit the model on labelled rows of ``df``; rows without a label are left out.
 
+    The labels are a column of ``df``, or of the table ``labels``, which has one for each ``key``.
     At most about ``sample`` rows, drawn at random, are used, so that fitting costs the same for any corpus.
     Each row is drawn on its own, so that missing texts and copies have their share in the sample and no more.
     """
-    rows = df.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label is not null")
-    share = min(1.0, sample / max(1, rows.select("label").count()))
-    if share < 1:
-        rows = rows.where(F.rand(seed=1) < share)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return (rows if labels is None else rows.join(labels.select(key, label), key)).where(F.col(label).isNotNull())
+
+    share = min(1.0, sample / max(1, labelled(df.select(label if labels is None else key)).count()))
+    # Rows are drawn before they meet their labels, so that only the sample's texts are moved.
+    drawn = df.where(F.rand(seed=1) < share) if share < 1 else df
+    rows = labelled(drawn.select(text, label if labels is None else key)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
 
     def run(batches):
         for batch in batches:

@@ -248,6 +248,17 @@ def test_missing_texts_and_copies_have_their_share_in_the_sample(spark, monkeypa
     assert 650 < len(seen[0]) < 950 and 130 < empty < 270 and 130 < copied < 270
 
 
+def test_labels_of_their_own_table_reach_only_the_sample(spark, monkeypatch):
+    seen, joined = [], []
+    monkeypatch.setattr(quality, "fit", lambda rows, labels: seen.append(labels))
+    join = type(spark.range(1)).join
+    monkeypatch.setattr(type(spark.range(1)), "join", lambda left, *args: joined.append(left) or join(left, *args))
+    documents = spark.range(8000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    quality.train(documents, spark.range(0, 8000, 2).selectExpr("id as doc_id", "int(id % 4 = 0) as quality"), sample=800)
+    assert 650 < len(seen[0]) < 950 and 0.4 < seen[0].mean() < 0.6
+    assert all("text" not in rows.columns or rows.count() < 2000 for rows in joined)
+
+
 def test_digest_of_no_text_is_that_of_no_bytes(spark, ranks):
     row = bpe.encode(documents(spark, [None]), ranks).first()
     assert hashlib.sha256(row.ids).hexdigest() == hashlib.sha256(b"").hexdigest()
