@@ -4,8 +4,8 @@ The texts are mined by partitioning.  They form a few shards; a phrase that
 reaches the support over all texts must reach that shard's part of it in at
 least one shard.  So each shard is mined completely at the lowered support,
 first for pairs of words and then for longer phrases of frequent pairs.  The
-phrases frequent in any shard are put together, and these candidates alone are
-counted over all texts.  Mining counts hashes, and a bit table of fixed size
+phrases frequent in any shard are put together, without those that the shards'
+counts show to miss the support, and these candidates alone are counted over all texts.  Mining counts hashes, and a bit table of fixed size
 carries its findings to the last pass, which counts the words themselves: a
 phrase let through by chance is counted like any other and fails the support.
 """
@@ -77,7 +77,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], lis
 
 
 def _frequent_in_a_shard(rows: DataFrame, support: int, pairs: bytes | None = None) -> DataFrame:
-    """Hashes of the phrases that reach their part of the support in one of the shards.
+    """Hashes of the phrases that reach their part of the support in one of the shards, and may reach all of it.
 
     Without ``pairs`` these are words and pairs of words; with the table of
     frequent pairs, they are the longer phrases made of such pairs alone.
@@ -103,7 +103,10 @@ def _frequent_in_a_shard(rows: DataFrame, support: int, pairs: bytes | None = No
                                                       pa.array(counts[part].astype(np.int32))], names=["shard", "hash", "n"])
 
     counted = rows.mapInArrow(run, "shard byte, hash long, n int").groupBy("shard", "hash").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") >= -(-support // SHARDS)).select("hash")
+    part = -(-support // SHARDS)
+    # A shard where a phrase is not frequent has it less than ``part`` times, so this is the most that all shards can hold.
+    most = F.sum("n") + (SHARDS - F.count("*")) * (part - 1)
+    return counted.where(F.col("n") >= part).groupBy("hash").agg(most.alias("most")).where(F.col("most") >= support).select("hash")
 
 
 def _bit_table(hashes: DataFrame) -> bytes:

@@ -53,6 +53,13 @@ def test_phrases_equal_plain_counts(spark):
     assert phrases.collocations(df.limit(0)).count() == 0
 
 
+def test_phrases_frequent_in_one_shard_only_are_dropped_by_all_shards_counts(spark):
+    texts = [["both sides " * 5 + ". " + "here alone " * (9 * (shard == 2))] for shard in range(phrases.SHARDS)]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([["en", *t] for t in texts], phrases.SHARDS), "lang string, text string")
+    # Of each two words and their two pairs, "sides both" stands four times in each shard.
+    assert phrases._frequent_in_a_shard(rows, 30).count() == 3
+
+
 def test_blocks_are_packed_and_patched(tmp_path):
     rng = np.random.default_rng(1)
     for ids in (np.zeros(0, "<u4"), np.full(1024, 7, "<u4"), rng.integers(0, 50_000, 1023).astype("<u4"), rng.integers(0, 2**32, 2050).astype("<u4"),
