@@ -27,10 +27,12 @@ from stockcover.plans import audit
 from stockcover.plans.ledger import DEFAULT_CHUNK_WIDTH, LEDGER_DDL
 from stockcover.plans.report_ledger import parsed_rows
 from stockcover.plans.scope import with_counted
-from stockcover.streaming.batches import latest_before, read_batches, write_batch
+from stockcover.streaming.batches import batch_path, latest_before, read_batches, write_batch
 
 LINES_SCHEMA = "file_name string, line_no int, line string"
 STATE_DDL = "material string, last_seq int, balance_0 decimal(38,6)"
+# Ledger rows are stored with their running balance, from which the alerts are found.
+BALANCED_DDL = f"{LEDGER_DDL}, balance_0 decimal(30,6)"
 
 
 @dataclass
@@ -61,31 +63,24 @@ class ReportIngest:
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Parse one micro-batch of report lines and append its ledger rows and alerts."""
-        state = self._previous_state(batch_id)
-        rows = with_counted(parsed_rows(lines))
-        chunk = F.struct(F.col("file_name"), bucket_of(F.col("line_no"), self.chunk_width))
-        local = running_totals(rows, ["material"], ["file_name", "line_no"], chunk,
-                               sums={"_bal": F.when(F.col("counted"), F.col("qty"))}, position="_pos")
-        carried = local.join(state, "material", "left")
-        seq = (F.coalesce(F.col("last_seq"), F.lit(0)) + F.col("_pos")).cast("int")
-        before, within = F.col("balance_0"), F.col("_bal")
-        balance = F.coalesce(before + within, within, before)
-        ledger = carried.withColumn("seq", seq).withColumn("balance_0", balance.cast("decimal(30,6)"))
-        ledger = ledger.persist()
+        new = with_counted(parsed_rows(lines).drop("line")).withColumns({
+            "_new": F.lit(True), "_rows": F.lit(1), "_amount": F.when(F.col("counted"), F.col("qty"))})
+        # What earlier batches left of a material stands before its new rows as one row, so that numbers and
+        # balances run on without a join of all rows.
+        earlier = self._previous_state(batch_id).select(
+            "material", F.lit(False).alias("_new"), F.col("last_seq").alias("_rows"), F.col("balance_0").alias("_amount"))
+        rows = new.unionByName(earlier, allowMissingColumns=True).persist()
         try:
-            write_batch(conform(ledger, LEDGER_DDL), self.ledger_root, batch_id)
-            alerts = audit.mismatches(ledger.where("counted"))
+            chunk = F.struct("_new", "file_name", bucket_of(F.col("line_no"), self.chunk_width))
+            ledger = running_totals(rows, ["material"], ["_new", "file_name", "line_no"], chunk,
+                                    sums={"seq": F.col("_rows"), "balance_0": F.col("_amount")}).where("_new")
+            write_batch(conform(ledger, BALANCED_DDL), self.ledger_root, batch_id)
+            written = self.spark.read.schema(BALANCED_DDL).parquet(batch_path(self.ledger_root, batch_id))
+            alerts = audit.mismatches(with_counted(written).where("counted"))
             write_batch(conform(alerts, audit.MISMATCH_DDL), self.alerts_root, batch_id)
-            touched = ledger.groupBy("material").agg(
-                F.max("seq").alias("new_seq"),
-                F.max_by("balance_0", "seq").alias("new_balance"))
-            merged = state.join(touched, "material", "full_outer").select(
-                "material",
-                F.coalesce("new_seq", "last_seq").alias("last_seq"),
-                F.coalesce("new_balance", "balance_0").alias("balance_0"))
-            self.save_progress(merged, batch_id)
+            self.save_progress(rows.groupBy("material").agg(F.sum("_rows").alias("last_seq"), F.sum("_amount").alias("balance_0")), batch_id)
         finally:
-            ledger.unpersist()
+            rows.unpersist()
 
     def save_progress(self, state: DataFrame, batch_id: int) -> None:
         """Store how far every material has come; the last write of a batch."""
