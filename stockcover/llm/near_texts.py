@@ -6,7 +6,8 @@ equal sets are one, each set is first compared with one leader of its lists
 only, and a set linked to its leader takes over the leader's group, so that it is
 not compared with the group's other sets.  What remains skips the blocks of a
 list whose sizes are too far off, then single entries by position and by a bitmap
-that bounds how much two sets differ, and is then compared exactly.
+that bounds how much two sets differ, and is then compared exactly.  Two sets that
+share many lists meet in the first of them, by the order that all sets keep.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ LEADERS = 3
 # A bitmap has at least this many bits, and two for each shingle; the number doubles from size to size.
 _MARK_BITS = 1024
 # Bits of the short bitmap that index entries carry, to skip most pairs where lists meet.
-_SHORT_BITS = 256
+_SHORT_BITS = 512
+# Index entries carry so many of the set's earlier ones, to tell lists where two sets have met before.
+_EARLIER = 24
 
 
 def _sets(texts: list[bytes | None], width: int):
@@ -144,6 +147,25 @@ def _linked(pairs: DataFrame, single: DataFrame, rows: DataFrame, width: int, pe
     return linked
 
 
+def _meetings(lists: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)`` sets of different groups that meet in a list and may link; most pairs only once, in their first list.
+
+    Each list is cut into blocks by size, and a block meets only itself and the
+    next one, as sets further apart in size cannot link.
+    """
+    lists = lists.withColumn("block", F.floor(F.log("size") / math.log(101 / percent)))
+    other = lists.select(*[F.col(c).alias(f"{c}_b") if c != "shingle" else F.col(c) for c in lists.columns])
+    least = f"ceil({percent} * (size + size_b) / {100 + percent})"
+    differ = " + ".join(f"bit_count(bits{i} ^ bits{i}_b)" for i in range(_SHORT_BITS // 64))
+    return (lists.withColumn("block_b", F.explode(F.array("block", F.col("block") + 1))).join(other, ["shingle", "block_b"])
+            .where("own <> own_b and (block < block_b or set < set_b)")
+            .where(f"100 * size >= {percent} * size_b and 100 * size_b >= {percent} * size")
+            .where(f"{differ} <= size + size_b - 2 * {least}")
+            .where(f"1 + least(at, at_b) + least(size - at, size_b - at_b) - 1 >= {least}")
+            .where("not arrays_overlap(earlier, earlier_b)")
+            .select(F.col("set").alias("a"), F.col("set_b").alias("b")))
+
+
 def near_texts(df: DataFrame, percent: int = 90, width: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_shingles, component_id)`` for each row: the group of texts that links of near-equal texts connect.
 
@@ -168,11 +190,17 @@ def near_texts(df: DataFrame, percent: int = 90, width: int = 3, key: str = "doc
     led = early.join(leaders, "shingle").where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
     links = _linked(led, single, rows, width, percent)
 
-    def lists_left(*bits: Column) -> DataFrame:
+    # Most entries are in no other set and lead nowhere.
+    entries = single.select("set", F.posexplode("entries").alias("at", "shingle"))
+    several = entries.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = entries.join(several, "shingle").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("at", "shingle"))).alias("entries"))
+    index = stage(shared.join(single.select("set", "size", "short"), "set"))
+
+    def lists_left(*more: Column) -> DataFrame:
         """The index lists that hold sets of more than one group, as far as links are known."""
         groups = components(links).withColumnsRenamed({"id": "set", "component_id": "own"})
-        known = stage(single.select("set", "size", "entries", *bits).join(groups, "set", "left").withColumn("own", F.coalesce("own", "set")))
-        lists = known.select("*", F.posexplode("entries").alias("at", "shingle")).drop("entries")
+        known = stage(index.join(groups, "set", "left").withColumn("own", F.coalesce("own", "set")))
+        lists = known.select("*", F.posexplode("entries").alias("place", "entry")).select("set", "size", "own", "entry.*", *more)
         mixed = stage(lists.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min_by("set", F.struct("own", F.xxhash64("set", "shingle"))).alias("leader"))
                       .where("low <> high").select("shingle", "low", "leader"))
         left = stage(lists.join(mixed, "shingle"))
@@ -187,19 +215,10 @@ def near_texts(df: DataFrame, percent: int = 90, width: int = 3, key: str = "doc
            .select("set", F.explode("most.leader").alias("leader")))
     links = stage(links.union(_linked(led.select(F.col("set").alias("a"), F.col("leader").alias("b")), single, rows, width, percent)))
 
-    # Whatever no leader has connected, by all entries.  Each list is cut into blocks by size, and a block
-    # meets only itself and the next one, as sets further apart in size cannot link.
-    places = range(_SHORT_BITS // 64)
-    lists = lists_left(*[F.col("short")[i].alias(f"bits{i}") for i in places]).drop("low", "leader")
-    lists = lists.withColumn("block", F.floor(F.log("size") / math.log(101 / percent)))
-    other = lists.select(*[F.col(c).alias(f"{c}_b") if c != "shingle" else F.col(c) for c in lists.columns])
-    least = f"ceil({percent} * (size + size_b) / {100 + percent})"
-    pairs = (lists.withColumn("block_b", F.explode(F.array("block", F.col("block") + 1))).join(other, ["shingle", "block_b"])
-             .where("own <> own_b and (block < block_b or set < set_b)")
-             .where(f"100 * size >= {percent} * size_b and 100 * size_b >= {percent} * size")
-             .where(f"{' + '.join(f'bit_count(bits{i} ^ bits{i}_b)' for i in places)} <= size + size_b - 2 * {least}")
-             .where(f"1 + least(at, at_b) + least(size - at, size_b - at_b) - 1 >= {least}")
-             .select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct())
+    # Whatever no leader has connected, by all entries.
+    earlier = F.slice("entries.shingle", F.lit(1), F.least("place", F.lit(_EARLIER))).alias("earlier")
+    lists = lists_left(*[F.col("short")[i].alias(f"bits{i}") for i in range(_SHORT_BITS // 64)], earlier).drop("low", "leader")
+    pairs = _meetings(lists, percent).distinct()
     links = links.union(_linked(pairs, single, rows, width, percent))
 
     groups = components(links).withColumnsRenamed({"id": "set", "component_id": "own"})

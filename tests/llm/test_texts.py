@@ -154,6 +154,28 @@ def test_near_texts_equal_a_comparison_of_all_pairs(spark):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_texts_that_share_many_shingles_are_paired_once(spark, monkeypatch):
+    random.seed(8)
+    words = [f"w{i}" for i in range(400)]
+    texts = []
+    for t in range(12):
+        copy = list(words)
+        for place in random.sample(range(5, 395), 4):
+            copy[place] = f"new{t}x{place}"
+        texts.append(" ".join(copy))
+    found = []
+    meetings = near_texts._meetings
+
+    def counted(lists, percent):
+        pairs = meetings(lists, percent)
+        found.extend(tuple(p) for p in pairs.collect())
+        return pairs
+
+    monkeypatch.setattr(near_texts, "_meetings", counted)
+    near_texts.near_texts(documents(spark, texts)).collect()
+    assert found and len(found) == len(set(found))
+
+
 def test_model_probabilities_sum_to_one_and_counts_are_exact(spark):
     texts = ["a b A c", "a b b", "c a b", "", None]
     df = documents(spark, texts)
