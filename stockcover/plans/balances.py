@@ -8,13 +8,15 @@ first meets a non-NULL quantity.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcover import rules
 from stockcover.operators.scan import bucket_of, running_totals
 from stockcover.plans.ledger import DEFAULT_CHUNK_WIDTH
-from stockcover.plans.scope import scenario_quantity, with_counted
+from stockcover.plans.scope import in_scenario, scenario_quantity, with_counted
 
 BALANCE_COLUMNS = [f"balance_{k}" for k in rules.SCENARIOS]
 
@@ -35,6 +37,35 @@ def with_balances(ledger: DataFrame, order: str = "row_ord", chunk: Column | Non
     return running_totals(flagged, group, [order], chunk, sums=sums, position=position)
 
 
+# A quantity is kept as ``high * PART + low`` millionths with 0 <= low < PART.  Whole numbers add up much faster than
+# decimals of this size, and both parts of a sum stay exact over 900 million of the largest quantities.
+PART = 10 ** 10
+STOCK_DDL = "scenarios int, high bigint, low bigint"
+
+
+def with_stock_parts(ledger: DataFrame) -> DataFrame:
+    """Every ledger row with the scenarios it counts in, as bits (none: 0), and its quantity in two parts."""
+    bits = [F.when(F.col("counted") & in_scenario(k), 1 << k).otherwise(0) for k in rules.SCENARIOS]
+    high = F.floor(F.col("qty") / F.lit(PART // 10 ** 6)).cast("bigint")
+    low = ((F.col("qty") - F.col("high") * F.lit(PART // 10 ** 6)) * F.lit(10 ** 6)).cast("bigint")
+    return with_counted(ledger).withColumns({"scenarios": sum(bits[1:], bits[0]), "high": high}).withColumn("low", low)
+
+
+def with_shortages(rows: DataFrame, threshold: str, order: str = "row_ord", chunk_width: int = DEFAULT_CHUNK_WIDTH,
+                   group: tuple[str, ...] = ("material",)) -> DataFrame:
+    """Rows of :func:`with_stock_parts` with ``short_k``: a kept row whose balance in scenario k is below ``threshold``."""
+    sums = {f"{part}_{k}": F.when(F.col("scenarios").bitwiseAND(1 << k) != 0, F.col(part))
+            for k in rules.SCENARIOS for part in ("high", "low")}
+    summed = running_totals(rows, group, [order], bucket_of(F.col(order), chunk_width), sums=sums)
+    limit_high, limit_low = divmod(int(Decimal(threshold) * 10 ** 6), PART)
+    short = {}
+    for k in rules.SCENARIOS:
+        high, low = F.expr(f"high_{k} + low_{k} div {PART}"), F.expr(f"low_{k} % {PART}")
+        below = (high < limit_high) | ((high == limit_high) & (low < limit_low))
+        short[f"short_{k}"] = (F.col("scenarios") != 0) & below
+    return summed.withColumns(short)
+
+
 PROJECTED_BALANCES_DDL = (
     "material string, seq int, mrp_date date, element string, location string, qty decimal(20,6), "
     "reported_qty decimal(20,6), balance_0 decimal(30,6), balance_1 decimal(30,6), balance_2 decimal(30,6), "

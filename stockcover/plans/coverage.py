@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockcover import rules
 from stockcover.functions.schema import ddl_names
-from stockcover.plans.balances import with_balances
+from stockcover.plans.balances import with_shortages, with_stock_parts
 from stockcover.plans.ledger import DEFAULT_CHUNK_WIDTH
 from stockcover.plans.scope import in_scope_type, with_counted
 
@@ -31,8 +31,12 @@ DATE_COLUMNS = [c.strip().split(" ")[0] for c in COVERAGE_DDL.split(",") if c.st
 
 def distinct_list(col: str) -> Column:
     """Distinct non-NULL values sorted ascending (binary order), comma-joined."""
-    values = F.array_sort(F.collect_set(col))
-    return F.when(F.size(values) > 0, F.array_join(values, ","))
+    return joined(F.collect_set(col))
+
+
+def joined(values: Column) -> Column:
+    """The values of a set sorted ascending (binary order), comma-joined; NULL if there are none."""
+    return F.when(F.size(values) > 0, F.array_join(F.array_sort(values), ","))
 
 
 def ordered_list(col: str, order: str) -> Column:
@@ -52,8 +56,8 @@ def horizon(ledger: DataFrame) -> Column:
 def run_outs(ledger: DataFrame, order: str = "row_ord", chunk_width: int = DEFAULT_CHUNK_WIDTH,
              threshold: str = rules.RUN_OUT_THRESHOLD, with_profile: bool = True) -> DataFrame:
     """Per in-scope material: profile, exception dates and run-out dates without the horizon fill."""
-    typed = ledger.where(in_scope_type())
-    bal = with_balances(typed, order=order, chunk_width=chunk_width)
+    typed = with_stock_parts(ledger.where(in_scope_type()))
+    bal = with_shortages(typed, threshold, order=order, chunk_width=chunk_width)
     kept = F.col("counted")
     aggs = []
     if with_profile:
@@ -66,21 +70,20 @@ def run_outs(ledger: DataFrame, order: str = "row_ord", chunk_width: int = DEFAU
             earliest_date_where(kept & (F.col("exception_code") == rules.PUSH_OUT_CODE)).alias("push_out_date"),
             earliest_date_where(kept & (F.col("exception_code") == rules.CANCEL_CODE)).alias("cancel_date"),
         ]
-    return bal.groupBy("material").agg(*aggs, *_earliest_short(threshold))
+    return bal.groupBy("material").agg(*aggs, *earliest_short())
 
 
-def _earliest_short(threshold: str) -> list[Column]:
+def earliest_short() -> list[Column]:
     """Each scenario's run-out: the earliest date of a kept row whose balance is short."""
-    limit = F.lit(threshold).cast("decimal(10,6)")
-    return [earliest_date_where(F.col("counted") & (F.col(f"balance_{k}") < limit)).alias(f"run_out_{k}") for k in rules.SCENARIOS]
+    return [earliest_date_where(F.col(f"short_{k}")).alias(f"run_out_{k}") for k in rules.SCENARIOS]
 
 
 def location_coverage(ledger: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH,
                       threshold: str = rules.RUN_OUT_THRESHOLD) -> DataFrame:
     """Run-out dates per material and location with a kept row, each location planned by itself."""
     place = ("material", "location")
-    bal = with_balances(with_counted(ledger).where("counted").drop("counted"), chunk_width=chunk_width, group=place)
-    per_place = bal.groupBy(*place).agg(*_earliest_short(threshold)).withColumn("_horizon", horizon(ledger))
+    bal = with_shortages(with_stock_parts(ledger).where("counted"), threshold, chunk_width=chunk_width, group=place)
+    per_place = bal.groupBy(*place).agg(*earliest_short()).withColumn("_horizon", horizon(ledger))
     return per_place.select(*place, *_filled())
 
 
